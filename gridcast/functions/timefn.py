@@ -13,7 +13,12 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = _dt.datetime(1970, 1, 1)
+
+
+def ntz(value: _dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal that never passes through the session time zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else value
+    return F.expr(f"TIMESTAMP_NTZ'{text}'")
 
 
 def col_of(c: str | Column) -> Column:
@@ -40,17 +45,33 @@ def interval_hour(stamp: str | Column, shift_minutes: int = 15) -> Column:
     return floor_hour(col_of(stamp) - minutes(shift_minutes))
 
 
+def _days(t: Column) -> Column:
+    return F.datediff(F.to_date(t), F.make_date(F.lit(1970), F.lit(1), F.lit(1))).cast("long")
+
+
 def hour_position(ts: str | Column) -> Column:
-    """Whole hours since 1970-01-01 00:00 wall-clock, as a long."""
-    return F.timestamp_diff("HOUR", F.lit(EPOCH).cast("timestamp_ntz"), col_of(ts))
+    """Whole hours since 1970-01-01 00:00 wall-clock, as a long.
+
+    Built from the calendar day and clock fields, because zone-aware
+    differences would merge the skipped spring hour with the next one.
+    """
+    t = col_of(ts)
+    return _days(t) * 24 + F.hour(t)
 
 
 def quarter_position(ts: str | Column) -> Column:
     """Whole quarter-hours since 1970-01-01 00:00 wall-clock, as a long."""
-    return F.floor(F.timestamp_diff("MINUTE", F.lit(EPOCH).cast("timestamp_ntz"),
-                                    col_of(ts)) / 15).cast("long")
+    t = col_of(ts)
+    return _days(t) * 96 + F.hour(t) * 4 + F.floor(F.minute(t) / 15).cast("long")
+
+
+def epoch_seconds(ts: str | Column) -> Column:
+    """Seconds (with fraction) since 1970-01-01 00:00 wall-clock, as a double."""
+    t = col_of(ts)
+    return ((_days(t) * 86400 + F.hour(t) * 3600 + F.minute(t) * 60).cast("double")
+            + F.date_part(F.lit("SECOND"), t).cast("double"))
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Fractional hours from ``start`` to ``end`` as plain timestamps."""
-    return F.timestamp_diff("SECOND", col_of(start), col_of(end)).cast("double") / 3600.0
+    return (epoch_seconds(end) - epoch_seconds(start)) / 3600.0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.kwh import STATUS_BAD, STATUS_MISSING, kwh_status, trimmed
-from gridcast.functions.timefn import hour_position, interval_hour, quarter_position
+from gridcast.functions.timefn import hour_position, interval_hour, ntz, quarter_position
 from gridcast.operators import grid, joins
 from gridcast.plans.curation import renewables_normalized
 from gridcast.session import checked_broadcast
@@ -82,7 +82,7 @@ def duplicate_covariate_hours(spark: SparkSession, tables_dir: str) -> DataFrame
 def covariate_gap_report(spark: SparkSession, tables_dir: str,
                          span: tuple[_dt.datetime, _dt.datetime] = COVARIATE_SPAN) -> DataFrame:
     """Per covariate column: span hours missing, hours whose rows are all null, longest gap."""
-    start, end = (F.lit(t).cast("timestamp_ntz") for t in span)
+    start, end = (ntz(t) for t in span)
     longs = []
     for name, df, by_station in _covariate_tables(spark, tables_dir):
         values = [c for c in df.columns if c not in ("datetime", "station_id")]
