@@ -35,26 +35,28 @@ def add_lags(df: DataFrame, keys: Sequence[str], ts: str, target: str, n_lag: in
     previous row. With ``align="offset"`` a lag with too short a history is
     null; ``align="left"`` packs a short history to the left (the first lags
     hold the oldest available rows), as the original tool did.
+
+    The history is gathered once per row by one sliding frame and indexed,
+    which is cheaper than one offset frame per lag. Values are wrapped in a
+    struct so that missing values keep their positions.
     """
-    w = series_window(keys, ts)
-    if align == "offset":
-        lags = [F.lag(target, n_lag - i).over(w).alias(f"{prefix}{i}") for i in range(n_lag)]
-    elif align == "left":
-        hist = F.collect_list(target).over(w.rowsBetween(-n_lag, -1))
-        staged = df.withColumn("_hist", hist)
-        lags = [F.get(F.col("_hist"), i).alias(f"{prefix}{i}") for i in range(n_lag)]
-        return staged.select(*df.columns, *lags)
-    else:
+    if align not in ("offset", "left"):
         raise ValueError(f"align must be 'offset' or 'left', not {align!r}")
-    return df.select("*", *lags)
+    w = series_window(keys, ts).rowsBetween(-n_lag, -1)
+    staged = df.withColumn("_hist", F.collect_list(F.struct(F.col(target).alias("v"))).over(w))
+    missing = F.lit(n_lag) - F.size("_hist") if align == "offset" else F.lit(0)
+    lag_cols = [F.get(F.col("_hist"), F.lit(i) - missing).getField("v").alias(f"{prefix}{i}")
+                for i in range(n_lag)]
+    return staged.select(*df.columns, *lag_cols)
 
 
 def add_horizon_targets(df: DataFrame, keys: Sequence[str], ts: str, target: str,
                         n_forecast: int = 24, prefix: str = LABEL_PREFIX) -> DataFrame:
     """Add ``target_forward_h`` = the value ``h`` rows ahead; h = 0 is the current value."""
-    w = series_window(keys, ts)
-    return df.select("*", *[F.lead(target, h).over(w).alias(f"{prefix}{h}")
-                            for h in range(n_forecast)])
+    w = series_window(keys, ts).rowsBetween(0, n_forecast - 1)
+    staged = df.withColumn("_ahead", F.collect_list(F.struct(F.col(target).alias("v"))).over(w))
+    return staged.select(*df.columns, *[F.get(F.col("_ahead"), h).getField("v").alias(
+        f"{prefix}{h}") for h in range(n_forecast)])
 
 
 def index_by_time(df: DataFrame, keys: Sequence[str], ts: str,

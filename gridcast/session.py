@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.maxFields": "400",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -24,9 +25,11 @@ RECOMMENDED_CONF = {
 
 
 def local_session(app: str = "gridcast", cores: int = 8, shuffle_partitions: int = 8,
-                  time_zone: str = "UTC", extra: dict | None = None) -> SparkSession:
+                  time_zone: str = "UTC", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session for development and tests, with the UI off."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -38,6 +41,17 @@ def local_session(app: str = "gridcast", cores: int = 8, shuffle_partitions: int
     return spark
 
 
+def use_wide_plan_settings(spark: SparkSession) -> None:
+    """Settings for plans over a few hundred columns (feature and supervised tables).
+
+    Inferring null constraints through a not-null filter over hundreds of
+    columns followed by projections grows combinatorially in the optimizer,
+    so constraint propagation is switched off for the session; the optimizer
+    then skips only the filters it would have inferred from those constraints.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
