@@ -14,6 +14,7 @@ submitted concurrently.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +60,8 @@ BOOSTED_SPACE = {"n_estimators": (7000, 9000, 50), "learning_rate": (0.04, 0.07)
 RIDGE_SPACE = (1e-4, 1e2)
 N_TRIALS = 10
 SEED = 42
+# Trials whose chains are fitted at the same time (each fits its folds and links concurrently).
+CONCURRENT_TRIALS = 3
 
 
 @dataclass
@@ -305,13 +308,15 @@ TRIALS_SCHEMA = T.StructType([
 
 
 def boosted_fold_scores(p: Prepared, learner: BoostedLearner) -> list[tuple]:
-    out = []
-    for f, fit_rows, val in fold_tables(p):
+    """Fold metrics of a boosted chain; the folds are fitted concurrently."""
+    def one(fold):
+        f, fit_rows, val = fold
         chain = fit_chain(fit_rows, p.features, LABELS, learner)
-        scored = chain.predict(val)
-        m = mt.forecast_metrics(long_predictions(scored)).first()
-        out.append((f, m["rmse"], m["mae"], m["r2"], m["mape"]))
-    return out
+        m = mt.forecast_metrics(long_predictions(chain.predict(val))).first()
+        return (f, m["rmse"], m["mae"], m["r2"], m["mape"])
+
+    with ThreadPoolExecutor(max_workers=fe.N_SPLITS) as pool:
+        return list(pool.map(one, fold_tables(p)))
 
 
 def tune_random_search(spark: SparkSession, tables_dir: str, n_trials: int = N_TRIALS,
@@ -326,9 +331,8 @@ def tune_random_search(spark: SparkSession, tables_dir: str, n_trials: int = N_T
     ``out_dir``.
     """
     p = prepare(spark, tables_dir)
-    rows = []
-    for trial in draw_boosted_trials(n_trials, seed):
-        scores = (None,) * 4
+
+    def run(trial: dict) -> tuple:
         try:
             learner = BoostedLearner(
                 n_estimators=max(1, round(trial["n_estimators"] * tree_fraction)),
@@ -337,8 +341,11 @@ def tune_random_search(spark: SparkSession, tables_dir: str, n_trials: int = N_T
             scores = tuple(float(np.mean([s[k] for s in folds])) for k in range(1, 5))
         except Exception:  # a failed trial is recorded with null scores
             scores = (None,) * 4
-        rows.append((trial["trial_id"], trial["n_estimators"], trial["learning_rate"],
-                     trial["num_leaves"], *scores))
+        return (trial["trial_id"], trial["n_estimators"], trial["learning_rate"],
+                trial["num_leaves"], *scores)
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_TRIALS) as pool:
+        rows = list(pool.map(run, draw_boosted_trials(n_trials, seed)))
     out_dir = out_dir or p.work
     spark.createDataFrame(rows, TRIALS_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/trials")
     return spark.read.parquet(f"{out_dir}/trials")
