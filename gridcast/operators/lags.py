@@ -34,7 +34,7 @@ def add_lags(df: DataFrame, keys: Sequence[str], ts: str, target: str, n_lag: in
     ``target_lag_0`` is ``n_lag`` rows back and ``target_lag_{n_lag-1}`` the
     previous row. With ``align="offset"`` a lag with too short a history is
     null; ``align="left"`` packs a short history to the left (the first lags
-    hold the oldest available rows), as the original tool did.
+    hold the oldest available rows).
 
     The history is gathered once per row by one sliding frame and indexed,
     which is cheaper than one offset frame per lag. Values are wrapped in a
