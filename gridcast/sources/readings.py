@@ -71,18 +71,24 @@ def kept_readings(readings: DataFrame) -> DataFrame:
 
 
 def write_ingest(readings: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Ingest and write ``clean`` and ``quarantine`` Parquet tables under ``out_dir``.
+    """Ingest and write the clean and quarantine tables under ``out_dir/lines``.
 
-    The classified lines are written once and both outputs are split from that
-    table, so the de-duplicating shuffle runs a single time.
+    One write partitioned by outcome produces both tables, so the
+    de-duplicating shuffle and the classification run once. Returns the
+    folders of the clean and the quarantine table.
     """
-    staged = f"{out_dir}/_classified"
-    classify(first_arrivals(readings)).write.mode("overwrite").parquet(staged)
-    classified = readings.sparkSession.read.parquet(staged)
-    clean, quarantine = split_clean(classified)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return f"{out_dir}/clean", f"{out_dir}/quarantine"
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    (classify(first_arrivals(readings)).withColumn("outcome", outcome)
+     .write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/lines"))
+    return f"{out_dir}/lines/outcome=clean", f"{out_dir}/lines/outcome=quarantine"
+
+
+def read_clean(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:

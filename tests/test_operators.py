@@ -250,3 +250,18 @@ def test_incremental_ingest_is_idempotent_and_resumes(spark, tables_dirs, tmp_pa
     assert not ingest.apply(batched.where(F.col("_arrival_batch") == first), first)
     assert sorted(map(tuple, ingest.hourly().collect())) == hourly_before
     assert os.path.isdir(os.path.join(state, "_commits"))
+
+
+def test_written_ingest_splits_every_line_once(spark, tables_dirs, tmp_path):
+    from gridcast.sources import readings as rd
+    from gridcast.sources.tables import read_table
+
+    readings = read_table(spark, tables_dirs["odd"], "meter_readings")
+    clean_path, quarantine_path = rd.write_ingest(readings, str(tmp_path / "ingest"))
+    clean, quarantine = rd.read_clean(spark, clean_path), rd.read_quarantine(spark, quarantine_path)
+    assert clean.columns == rd.CLEAN_COLUMNS and quarantine.columns == rd.QUARANTINE_COLUMNS
+    lines = readings.select("source_file", "line_no").distinct().count()
+    assert clean.count() + quarantine.count() == lines
+    assert clean.join(quarantine, ["source_file", "line_no"]).count() == 0
+    assert set(r[0] for r in quarantine.select("reason").distinct().collect()) <= {
+        "null_timestamp", "bad_number"}
