@@ -265,3 +265,21 @@ def test_written_ingest_splits_every_line_once(spark, tables_dirs, tmp_path):
     assert clean.join(quarantine, ["source_file", "line_no"]).count() == 0
     assert set(r[0] for r in quarantine.select("reason").distinct().collect()) <= {
         "null_timestamp", "bad_number"}
+
+
+def test_curation_ignores_session_zone_and_partitioning(spark, tables_dirs):
+    from gridcast.plans import curation
+    from tests.conftest import spark_rows
+
+    d = tables_dirs["odd"]
+    zone, parts = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get(
+        "spark.sql.shuffle.partitions")
+    try:
+        base = spark_rows(curation.curated_series(spark, d))
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        other = spark_rows(curation.curated_series(spark, d))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert base == other
