@@ -60,13 +60,14 @@ def gram(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, int]:
 def solve_link(g: np.ndarray, inputs: Sequence[int], target: int, ridge: float = 0.0) -> np.ndarray:
     """Least-squares weights over ``[1, inputs]`` for column ``target`` of a Gram matrix.
 
-    The intercept is not penalised. A singular system (collinear indicator
+    ``ridge`` weighs the sum of squared weights against the mean squared error,
+    so its effect does not fade as rows are added. The intercept is not penalised. A singular system (collinear indicator
     columns) gets the minimum-norm solution, which gives the same fitted values.
     """
     idx = [0, *inputs]
     a = g[np.ix_(idx, idx)].copy()
     if ridge:
-        a[1:, 1:] += ridge * np.eye(len(idx) - 1)
+        a[1:, 1:] += ridge * g[0, 0] * np.eye(len(idx) - 1)
     b = g[idx, target]
     return np.linalg.lstsq(a, b, rcond=None)[0]
 
@@ -138,7 +139,8 @@ def chain_error_sums(df: DataFrame, chains: Sequence["LinearChain"]) -> DataFram
     """Per chain, the sums behind pooled forecast metrics over all rows and horizons.
 
     Each task reduces its rows to one small row per chain (count, Σe², Σ|e|,
-    Σ|e|/max(|a|, ε), Σa, Σa²), and one aggregation adds them up.
+    Σ|e|/max(|a|, ε), Σa, Σa²), and one aggregation adds them up. Constant actuals
+    are told by their extremes, since rounding leaves their variance above zero.
     """
     feats, labels = chains[0].features, chains[0].labels
     eff = [c.effective() for c in chains]
@@ -146,26 +148,31 @@ def chain_error_sums(df: DataFrame, chains: Sequence["LinearChain"]) -> DataFram
 
     def sums(batches):
         acc = np.zeros((len(chains), 6))
+        low, high = np.inf, -np.inf
         for pdf in batches:
             x = np.empty((len(pdf), len(feats) + 1))
             x[:, 0] = 1.0
             x[:, 1:] = pdf[feats].to_numpy(dtype=np.float64)
             a = pdf[labels].to_numpy(dtype=np.float64)
+            low, high = min(low, a.min(initial=np.inf)), max(high, a.max(initial=-np.inf))
             for i, e in enumerate(eff):
                 err = a - x @ e.T
                 acc[i] += [a.size, (err ** 2).sum(), np.abs(err).sum(),
                            (np.abs(err) / np.maximum(np.abs(a), eps)).sum(), a.sum(),
                            (a ** 2).sum()]
         yield pd.DataFrame({"chain": np.arange(len(chains)), **{
-            k: acc[:, j] for j, k in enumerate(("n", "sse", "sae", "sape", "sa", "saa"))}})
+            k: acc[:, j] for j, k in enumerate(("n", "sse", "sae", "sape", "sa", "saa"))},
+            "low": low, "high": high})
 
     parts = df.select(*feats, *labels).mapInPandas(
-        sums, "chain long, n double, sse double, sae double, sape double, sa double, saa double")
+        sums, "chain long, n double, sse double, sae double, sape double, sa double, saa double, "
+              "low double, high double")
     agg = parts.groupBy("chain").agg(*[F.sum(c).alias(c) for c in
-                                       ("n", "sse", "sae", "sape", "sa", "saa")])
+                                       ("n", "sse", "sae", "sape", "sa", "saa")],
+                                     F.min("low").alias("low"), F.max("high").alias("high"))
     mse = F.col("sse") / F.col("n")
     var = F.greatest(F.col("saa") / F.col("n") - (F.col("sa") / F.col("n")) ** 2, F.lit(0.0))
-    r2 = (F.when(var > 0, 1 - mse / var).when(mse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    r2 = (F.when((F.col("low") < F.col("high")) & (var > 0), 1 - mse / var).when(mse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
     return agg.select("chain", F.sqrt(mse).alias("rmse"), (F.col("sae") / F.col("n")).alias("mae"),
                       r2.alias("r2"), (F.col("sape") / F.col("n")).alias("mape"))
 

@@ -10,6 +10,7 @@ encodes the categorical flags and passes the cyclical encodings through.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from gridcast.functions.calendar import (CATEGORICAL_FLAGS, CYCLE_PERIODS, calen
 from gridcast.operators import joins, lags, splits
 from gridcast.operators.preprocess import Preprocessor, PreprocessorModel
 from gridcast.plans import curation
-from gridcast.session import use_wide_plan_settings
+from gridcast.session import new_work_dir, use_wide_plan_settings
 from gridcast.sources.tables import read_table
 
 KEYS = ["meter_id"]
@@ -38,10 +39,13 @@ LABELS = lags.label_names(N_FORECAST)
 NUMERIC = [*curation.COVARIATE_COLUMNS, *LAGS]
 
 
-def add_features(curated: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Calendar flags, holiday flag, cyclical encodings and lags on a curated table."""
+def add_features(curated: DataFrame, holidays: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Calendar flags, holiday flag, cyclical encodings and lags on a curated table.
+
+    Training and scoring both build their features here. ``extra`` columns pass through.
+    """
     dates = joins.national_holiday_dates(holidays)
-    flagged = joins.flag_holidays(curated.select(*curation.CURATED_COLUMNS), dates)
+    flagged = joins.flag_holidays(curated.select(*curation.CURATED_COLUMNS, *extra), dates)
     parts = calendar_parts(TS)
     cyc = []
     for name, period in CYCLE_PERIODS.items():
@@ -49,7 +53,7 @@ def add_features(curated: DataFrame, holidays: DataFrame) -> DataFrame:
         cyc += [s.alias(f"{name}_sin"), c.alias(f"{name}_cos")]
     calendar = flagged.select(*curation.CURATED_COLUMNS, parts["weekend"].alias("weekend"),
                               parts["work_hour"].alias("work_hour"), parts["year"].alias("year"),
-                              "holiday_name", *cyc)
+                              "holiday_name", *cyc, *extra)
     return lags.add_lags(calendar, KEYS, TS, TARGET, N_LAG)
 
 
@@ -116,9 +120,14 @@ def expanding_time_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preprocessor_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean, sd and scale of numeric features; mode and categories of categorical ones."""
+    """Mean, sd and scale of numeric features; mode and categories of categorical ones.
+
+    The statistics are saved with their column roles, and the saved table is returned.
+    """
     train = train_test(supervised_table(spark, tables_dir)).where("split = 'train'")
-    return fit_preprocessor(train).statistics(spark)
+    path = f"{new_work_dir(spark, 'preprocessor')}/preprocessor"
+    fit_preprocessor(train).save(path)
+    return PreprocessorModel.load(spark, path).statistics(spark)
 
 
 def fit_transform_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.session import new_work_dir
 from gridcast.sources.tables import read_table
-from gridcast.streaming.incremental import arrival_batches, ingest_in_batches
+from gridcast.streaming.incremental import ingest_in_batches
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, stop_after: int = 2,
@@ -27,16 +26,13 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, stop_after: i
 
 def upsert_late_readings(spark: SparkSession, tables_dir: str,
                          months_per_batch: int = 3) -> DataFrame:
-    """Hourly energy merged batch by batch of arrival, one batch merged twice.
+    """Hourly energy merged batch by batch of arrival, with a second run over the same input.
 
-    Re-merging a committed batch is a no-op, so the result equals the hourly
-    sums over the whole input.
+    The second run meets only known lines and changes nothing, so the result
+    equals the hourly sums over the whole input.
     """
     readings = read_table(spark, tables_dir, "meter_readings")
     state = new_work_dir(spark, "upsert-state")
+    ingest_in_batches(spark, readings, state, months_per_batch)
     ingest = ingest_in_batches(spark, readings, state, months_per_batch)
-    done = ingest.committed()
-    if done:
-        batched = arrival_batches(readings, months_per_batch)
-        ingest.apply(batched.where(F.col("_arrival_batch") == done[0]), done[0])
     return ingest.hourly().select("meter_id", "datetime", "active_losses", "n_readings")

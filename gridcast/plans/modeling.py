@@ -7,31 +7,26 @@ recomputes from those files, not from the raw readings.
 
 Two learners are available. The least-squares chain is solved from one Gram
 matrix per training set, so all its links, folds and ridge trials cost a
-few passes. The boosted-tree chain fits one MLlib ``GBTRegressor`` per link,
-submitted concurrently.
+few passes. A boosted-tree regressor is available for single horizons.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gridcast.functions.calendar import CYCLE_PERIODS, calendar_parts, cyclical
-from gridcast.operators import joins, lags
 from gridcast.operators.grid import series_window
 from gridcast.sources.tables import read_table
 
 from gridcast.functions.timefn import hours, ntz
 from gridcast.operators import metrics as mt
 from gridcast.operators import splits
-from gridcast.operators.chain import BoostedLearner, ChainModel, erase, fit_chain, prediction_names
+from gridcast.operators.chain import BoostedLearner, prediction_names
 from gridcast.operators.least_squares import (LinearChain, chain_error_sums, chain_from_gram,
                                               gram)
 from gridcast.operators.preprocess import PreprocessorModel
@@ -44,24 +39,10 @@ LABELS = fe.LABELS
 PREDICTIONS = prediction_names(fe.N_FORECAST)
 ONE_FEATURE = "numeric__target_lag_167"
 
-# Boosted learner used by the jobs below when the caller passes none. The
-# library learner's own defaults are the project's recorded 7,250 trees at
-# learning rate 0.0548; these job defaults keep a run over the given tables short.
-JOB_BOOSTED = BoostedLearner(n_estimators=20, learning_rate=0.2, max_depth=5)
-JOB_CHAIN_BOOSTED = BoostedLearner(n_estimators=5, learning_rate=0.3, max_depth=4)
-# Fraction of the drawn tree counts fitted when tuning boosted chains in the job run.
-JOB_TREE_FRACTION = 0.001
-
-# Search space of the boosted-tree tuning: n_estimators in steps of 50,
-# learning rate uniform, and the leaf budget as an integer range.
-BOOSTED_SPACE = {"n_estimators": (7000, 9000, 50), "learning_rate": (0.04, 0.07),
-                 "num_leaves": (44, 50)}
 # Ridge penalties drawn log-uniformly for the least-squares chain.
-RIDGE_SPACE = (1e-4, 1e2)
+RIDGE_SPACE = (1e-6, 1e0)
 N_TRIALS = 10
 SEED = 42
-# Trials whose chains are fitted at the same time (each fits its folds and links concurrently).
-CONCURRENT_TRIALS = 3
 
 
 @dataclass
@@ -105,53 +86,51 @@ def long_predictions(scored: DataFrame, target_time: bool = False) -> DataFrame:
 
 def fit_boosted_regressor(spark: SparkSession, tables_dir: str, learner: BoostedLearner | None = None,
                           label: str = "target_forward_0") -> DataFrame:
-    """One boosted-tree regressor for one horizon, fitted on train rows, scoring test rows."""
+    """One boosted-tree regressor for one horizon, fitted on train rows, scoring test rows.
+
+    Without ``learner``, the learner's own defaults hold: 7,250 trees.
+    """
     from gridcast.operators.chain import assemble
 
-    learner = learner or JOB_BOOSTED
+    learner = learner or BoostedLearner()
     p = prepare(spark, tables_dir)
     model = learner.estimator("_x", label, "prediction").fit(
         assemble(p.train(), p.features, "_x"))
-    test = p.test()
-    scored = model.transform(assemble(erase(test, LABELS), p.features, "_x")).select(
-        *KEYS, TS, "prediction")
-    return scored.join(test.select(*KEYS, TS, F.col(label).alias("actual")), [*KEYS, TS]).select(
-        *KEYS, TS, "actual", "prediction")
+    # The model reads the assembled features alone, so the label can stay on the row.
+    return model.transform(assemble(p.test(), p.features, "_x")).select(
+        *KEYS, TS, F.col(label).alias("actual"), "prediction")
 
 
-def _boosted_chain(spark: SparkSession, tables_dir: str, learner: BoostedLearner | None = None):
+def _fitted_chain(spark: SparkSession, tables_dir: str, ridge: float) -> tuple[Prepared, LinearChain]:
     p = prepare(spark, tables_dir)
-    chain = fit_chain(p.train(), p.features, LABELS, learner or JOB_CHAIN_BOOSTED)
+    chain = fit_linear_chain_pooled(p.train(), p.features, ridge)
     chain.save(f"{p.work}/chain")
     return p, chain
 
 
-def fit_regressor_chain(spark: SparkSession, tables_dir: str,
-                        learner: BoostedLearner | None = None) -> DataFrame:
-    """A 24-link chain fitted on train rows; one summary row per link (links saved)."""
-    p, chain = _boosted_chain(spark, tables_dir, learner)
-    return chain.summary(spark, p.train().count())
+def fit_regressor_chain(spark: SparkSession, tables_dir: str, ridge: float = 0.0) -> DataFrame:
+    """A 24-link least-squares chain fitted on train rows; one summary row per link (links saved)."""
+    p, chain = _fitted_chain(spark, tables_dir, ridge)
+    n, f = p.train().count(), len(chain.features)
+    return spark.createDataFrame([(h, n, f + h, label) for h, label in enumerate(chain.labels)],
+                                 "horizon int, n_train_rows long, n_inputs int, label string")
 
 
-def predict_regressor_chain(spark: SparkSession, tables_dir: str,
-                            learner: BoostedLearner | None = None) -> DataFrame:
+def predict_regressor_chain(spark: SparkSession, tables_dir: str, ridge: float = 0.0) -> DataFrame:
     """Test-row forecasts of a fitted chain, each link fed the earlier predictions."""
-    p, chain = _boosted_chain(spark, tables_dir, learner)
-    scored = chain.predict(erase(p.test(), LABELS)).drop(*LABELS)
-    with_actual = scored.join(p.test().select(*KEYS, TS, *LABELS), [*KEYS, TS])
-    return long_predictions(with_actual).select(*KEYS, TS, "horizon", "actual", "prediction")
+    p, chain = _fitted_chain(spark, tables_dir, ridge)
+    return long_predictions(chain.predict(p.test())).select(*KEYS, TS, "horizon", "actual", "prediction")
 
 
-def save_load_chain_model(spark: SparkSession, tables_dir: str,
-                          learner: BoostedLearner | None = None) -> DataFrame:
+def save_load_chain_model(spark: SparkSession, tables_dir: str, ridge: float = 0.0) -> DataFrame:
     """Predictions before saving and after reloading preprocessor and chain in a new session."""
-    p, chain = _boosted_chain(spark, tables_dir, learner)
+    p, chain = _fitted_chain(spark, tables_dir, ridge)
     p.preprocessor.save(f"{p.work}/preprocessor")
     raw_test = p.supervised.where("split = 'test'")
     before = chain.predict(p.preprocessor.transform(raw_test, keep=[*KEYS, TS]))
     fresh = spark.newSession()
     pre2 = PreprocessorModel.load(fresh, f"{p.work}/preprocessor")
-    chain2 = ChainModel.load(fresh, f"{p.work}/chain")
+    chain2 = LinearChain.load(fresh, f"{p.work}/chain")
     raw_again = fresh.read.parquet(f"{p.work}/supervised").where("split = 'test'")
     after = chain2.predict(pre2.transform(raw_again, keep=[*KEYS, TS]))
     b = long_predictions(before.withColumns({l: F.lit(None).cast("double") for l in LABELS}))
@@ -284,81 +263,22 @@ def cross_validate_chain(spark: SparkSession, tables_dir: str, ridge: float = 0.
     return cv_frame(spark, linear_fold_scores(p, [ridge])[0])
 
 
-def draw_boosted_trials(n_trials: int = N_TRIALS, seed: int = SEED,
-                        space: dict = BOOSTED_SPACE) -> list[dict]:
-    """Seeded random draws from the boosted-tree search space."""
-    rng = np.random.RandomState(seed)
-    lo, hi, step = space["n_estimators"]
-    lr_lo, lr_hi = space["learning_rate"]
-    nl_lo, nl_hi = space["num_leaves"]
-    out = []
-    for t in range(n_trials):
-        out.append({"trial_id": t,
-                    "n_estimators": int(lo + step * rng.randint(0, (hi - lo) // step + 1)),
-                    "learning_rate": float(rng.uniform(lr_lo, lr_hi)),
-                    "num_leaves": int(rng.randint(nl_lo, nl_hi + 1))})
-    return out
-
-
-TRIALS_SCHEMA = T.StructType([
-    T.StructField("trial_id", T.IntegerType()), T.StructField("n_estimators", T.IntegerType()),
-    T.StructField("learning_rate", T.DoubleType()), T.StructField("num_leaves", T.IntegerType()),
-    T.StructField("mean_rmse", T.DoubleType()), T.StructField("mean_mae", T.DoubleType()),
-    T.StructField("mean_r2", T.DoubleType()), T.StructField("mean_mape", T.DoubleType())])
+def tune_ridge(spark: SparkSession, tables_dir: str, n_trials: int = N_TRIALS, seed: int = SEED,
+               space: tuple[float, float] = RIDGE_SPACE) -> DataFrame:
+    """Seeded random search over the ridge penalty, scored by cross-validation, best trial marked.
 
-
-def boosted_fold_scores(p: Prepared, learner: BoostedLearner) -> list[tuple]:
-    """Fold metrics of a boosted chain; the folds are fitted concurrently."""
-    def one(fold):
-        f, fit_rows, val = fold
-        chain = fit_chain(fit_rows, p.features, LABELS, learner)
-        m = mt.forecast_metrics(long_predictions(chain.predict(val))).first()
-        return (f, m["rmse"], m["mae"], m["r2"], m["mape"])
-
-    with ThreadPoolExecutor(max_workers=fe.N_SPLITS) as pool:
-        return list(pool.map(one, fold_tables(p)))
-
-
-def tune_random_search(spark: SparkSession, tables_dir: str, n_trials: int = N_TRIALS,
-                       seed: int = SEED, tree_fraction: float = JOB_TREE_FRACTION,
-                       out_dir: str | None = None) -> DataFrame:
-    """Seeded random search over boosted-tree parameters scored by chain cross-validation.
-
-    Each trial's ``n_estimators`` is drawn from the space and recorded as
-    drawn; the chain fits ``max(1, round(n_estimators · tree_fraction))``
-    trees (``tree_fraction=1`` fits every drawn tree). A trial whose fit fails
-    keeps its parameters with null scores. Every trial is written under
-    ``out_dir``.
+    All trials share one pass over each fold. A trial whose scores are not
+    finite keeps its penalty with null scores.
     """
-    p = prepare(spark, tables_dir)
-
-    def run(trial: dict) -> tuple:
-        try:
-            learner = BoostedLearner(
-                n_estimators=max(1, round(trial["n_estimators"] * tree_fraction)),
-                learning_rate=trial["learning_rate"], num_leaves=trial["num_leaves"])
-            folds = boosted_fold_scores(p, learner)
-            scores = tuple(float(np.mean([s[k] for s in folds])) for k in range(1, 5))
-        except Exception:  # a failed trial is recorded with null scores
-            scores = (None,) * 4
-        return (trial["trial_id"], trial["n_estimators"], trial["learning_rate"],
-                trial["num_leaves"], *scores)
-
-    with ThreadPoolExecutor(max_workers=CONCURRENT_TRIALS) as pool:
-        rows = list(pool.map(run, draw_boosted_trials(n_trials, seed)))
-    out_dir = out_dir or p.work
-    spark.createDataFrame(rows, TRIALS_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/trials")
-    return spark.read.parquet(f"{out_dir}/trials")
-
-
-def pick_best(trials: DataFrame, metric: str = "mean_rmse") -> DataFrame:
-    """The trial with the lowest ``metric``; ties and all-null scores go to the smallest id."""
-    return trials.orderBy(F.col(metric).asc_nulls_last(), F.col("trial_id").asc()).limit(1)
-
-
-def best_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lowest mean cross-validated RMSE among the tuning trials."""
-    return pick_best(tune_random_search(spark, tables_dir))
+    penalties = draw_ridges(n_trials, seed, space)
+    rows = []
+    for i, (penalty, folds) in enumerate(zip(penalties, linear_fold_scores(prepare(spark, tables_dir), penalties))):
+        means = [float(np.mean([s[k] for s in folds])) for k in range(1, 5)]
+        rows.append((i, penalty, *(means if np.isfinite(means).all() else [None] * 4)))
+    best = min(rows, key=lambda r: (r[2] is None, r[2] or 0.0, r[0]))[0] if rows else None
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows],
+                                 "trial_id int, penalty double, mean_rmse double, mean_mae double, "
+                                 "mean_r2 double, mean_mape double, best boolean")
 
 
 # ---------------------------------------------------------------- training job
@@ -398,9 +318,7 @@ def train_forecaster(spark: SparkSession, tables_dir: str, model_dir: str | None
     chain = fit_linear_chain_pooled(p.train(), p.features, ridges[best])
     p.preprocessor.save(f"{model_dir}/preprocessor")
     chain.save(f"{model_dir}/chain")
-    scored = chain.predict(erase(p.test(), LABELS)).drop(*LABELS).join(
-        p.test().select(*KEYS, TS, *LABELS), [*KEYS, TS])
-    mt.forecast_metrics(long_predictions(scored)).write.mode("overwrite").parquet(
+    mt.forecast_metrics(long_predictions(chain.predict(p.test()))).write.mode("overwrite").parquet(
         f"{model_dir}/metrics")
     return Trained(p, chain, model_dir, spark.read.parquet(f"{model_dir}/metrics"),
                    spark.read.parquet(f"{model_dir}/trials"))
@@ -418,32 +336,19 @@ def origin_feature_rows(spark: SparkSession, tables_dir: str, history: DataFrame
     """Feature rows at forecast origins, built with the training definitions.
 
     ``history`` is a curated table (meter, hour, target and covariates);
-    ``origins`` holds ``(meter_id, origin)``. Each origin row takes the
-    covariates of the covariate tables at the origin hour (keep-first and
-    suffix rules), the calendar of the origin, and lags from the history
-    strictly before the origin; its target is null.
+    ``origins`` holds ``(meter_id, origin)``. An origin may follow the history
+    or lie inside it: lags and calendar never read the origin's own target.
+    Its covariates are those of the covariate tables at that hour (keep-first
+    and suffix rules).
     """
+    use_wide_plan_settings(spark)
     covs = curation.joined_with_covariates(
         spark, tables_dir, origins.select(*KEYS, F.col("origin").alias(TS),
-                                          F.lit(None).cast("double").alias("active_losses")))
-    rows = history.select(*curation.CURATED_COLUMNS, F.lit(False).alias("_origin")).unionByName(
-        covs.select(*curation.CURATED_COLUMNS, F.lit(True).alias("_origin")))
-    return _features_with_flag(spark, tables_dir, rows).where("_origin").drop("_origin")
-
-
-def _features_with_flag(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
-    use_wide_plan_settings(spark)
-    dates = joins.national_holiday_dates(read_table(spark, tables_dir, "holidays"))
-    flagged = joins.flag_holidays(rows, dates)
-    parts = calendar_parts(TS)
-    cyc = []
-    for name, period in CYCLE_PERIODS.items():
-        s, c = cyclical(parts[name], period)
-        cyc += [s.alias(f"{name}_sin"), c.alias(f"{name}_cos")]
-    cal = flagged.select(*curation.CURATED_COLUMNS, parts["weekend"].alias("weekend"),
-                         parts["work_hour"].alias("work_hour"), parts["year"].alias("year"),
-                         "holiday_name", *cyc, "_origin")
-    return lags.add_lags(cal, KEYS, TS, fe.TARGET, fe.N_LAG)
+                                          F.lit(None).cast("double").alias(fe.TARGET)))
+    rows = history.select(*KEYS, TS, fe.TARGET).join(
+        covs.drop(fe.TARGET).withColumn("_origin", F.lit(True)), [*KEYS, TS], "full")
+    return fe.add_features(rows, read_table(spark, tables_dir, "holidays"),
+                           ["_origin"]).where("_origin").drop("_origin")
 
 
 def score_origins(feature_rows: DataFrame, pre: PreprocessorModel, chain: LinearChain) -> DataFrame:
@@ -480,25 +385,25 @@ def score_day_ahead_batch(spark: SparkSession, tables_dir: str, model_dir: str |
 
 
 def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature differences between the training path and the scoring path at shared hours.
+    """Feature differences between the training path and the scoring path at every curated hour.
 
-    The scoring path builds each meter's row at its last curated hour from
-    the history before it and the covariate tables at it; the training path
-    row is the feature table's row at the same hour.
+    The scoring path takes each hour as a forecast origin. Covariates can
+    differ, where curation filled a cell that its table lacks; nothing else may.
     """
-    curated = curation.curated_series(spark, tables_dir)
-    curated.write.mode("overwrite").parquet(f"{new_work_dir(spark, 'skew')}/curated")
+    path = f"{new_work_dir(spark, 'skew')}/curated"
+    curation.curated_series(spark, tables_dir).write.mode("overwrite").parquet(path)
+    curated = spark.read.parquet(path)
+    use_wide_plan_settings(spark)
     train_rows = fe.add_features(curated, read_table(spark, tables_dir, "holidays"))
-    last = curated.groupBy(*KEYS).agg(F.max(TS).alias("origin"))
-    history = curated.join(last, KEYS).where(F.col(TS) < F.col("origin")).drop("origin")
-    serve_rows = origin_feature_rows(spark, tables_dir, history, last)
+    serve_rows = origin_feature_rows(spark, tables_dir, curated,
+                                     curated.select(*KEYS, F.col(TS).alias("origin")))
     feature_cols = [c for c in train_rows.columns if c not in (*KEYS, TS, fe.TARGET)]
     j = train_rows.alias("t").join(serve_rows.alias("s"), [*KEYS, TS])
     diffs = []
     for c in feature_cols:
         a, b = F.col(f"t.{c}").cast("double"), F.col(f"s.{c}").cast("double")
         differ = (a.isNull() != b.isNull()) | (
-            (F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))))
+            (F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))))
         diffs.append(F.sum(F.coalesce(differ, F.lit(False)).cast("long")).alias(c))
     agg = j.agg(F.count(F.lit(1)).alias("_n"), *diffs)
     stacked = agg.select(F.inline(F.array(*[
@@ -528,7 +433,10 @@ def rolling_origin_backtest(spark: SparkSession, tables_dir: str, year: int = 20
     covs = curation.joined_with_covariates(
         spark, tables_dir, at_midnight.select(*KEYS, TS, F.lit(None).cast("double").alias(
             fe.TARGET)))
-    rows = at_midnight.drop(*curation.COVARIATE_COLUMNS, fe.TARGET).join(covs, [*KEYS, TS])
+    # Where a covariate table has no value, the last one known before the origin stands in.
+    known = covs.select(*KEYS, TS, *[F.col(c).alias(f"_{c}") for c in curation.COVARIATE_COLUMNS])
+    rows = at_midnight.join(known, [*KEYS, TS]).withColumns(
+        {c: F.coalesce(F.col(f"_{c}"), F.col(c)) for c in curation.COVARIATE_COLUMNS})
     forecasts = score_origins(rows.select(*curation.CURATED_COLUMNS, *[
         c for c in feats.columns if c not in curation.CURATED_COLUMNS]), pre, chain)
     actual = curation.curated_series(spark, tables_dir).select(

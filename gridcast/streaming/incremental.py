@@ -1,14 +1,15 @@
 """Exactly-once, restartable merging of reading batches into line and hourly tables.
 
-State lives in a folder (on shared storage) with three parts:
+State lives in a folder on shared storage with three parts:
 
 ``lines/_batch=N``
     the first arrival of every file line first seen in batch N, with its
     parsed MWh and quarantine reason (null for clean lines);
 ``hourly/v=N``
     the hourly energy table after batch N (a new version per batch);
-``_commits/N``
-    a marker written last, after both outputs of batch N are complete.
+``commits``
+    a table with a row for each complete batch, added last, and the latest
+    arrival time that the batch covered.
 
 A batch is applied at most once: an already committed batch is skipped, and
 an uncommitted one (a stop inside it) is redone from scratch, overwriting
@@ -19,14 +20,15 @@ sums are merged by key (updated or inserted, never deleted).
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.timefn import interval_hour
+from gridcast.functions.timefn import interval_hour, ntz
 from gridcast.sources import readings as rd
 
+COMMITS = "batch_id long, upto timestamp_ntz"
 HOURLY_KEY = ["meter_id", "datetime"]
 
 
@@ -41,17 +43,25 @@ class IncrementalIngest:
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.state = state_dir.removeprefix("file:")
-        os.makedirs(f"{self.state}/_commits", exist_ok=True)
+        self.state = state_dir
+        # Appending nothing creates the table on the first run and leaves it alone later.
+        spark.createDataFrame([], COMMITS).write.mode("append").parquet(f"{state_dir}/commits")
 
     # ---------------------------------------------------------------- commits
 
+    def _commits(self) -> list:
+        return self.spark.read.schema(COMMITS).parquet(f"{self.state}/commits").collect()
+
     def committed(self) -> list[int]:
-        return sorted(int(n) for n in os.listdir(f"{self.state}/_commits") if n.isdigit())
+        return sorted({r.batch_id for r in self._commits()})
+
+    def upto(self) -> dt.datetime | None:
+        """The latest arrival time that committed batches cover."""
+        return max((r.upto for r in self._commits() if r.upto), default=None)
 
-    def _commit(self, batch_id: int) -> None:
-        with open(f"{self.state}/_commits/{batch_id}", "w") as fh:
-            fh.write("committed\n")
+    def _commit(self, batch_id: int, upto: dt.datetime | None) -> None:
+        (self.spark.createDataFrame([(batch_id, upto)], COMMITS).coalesce(1)
+         .write.mode("append").parquet(f"{self.state}/commits"))
 
     # ---------------------------------------------------------------- readers
 
@@ -75,9 +85,11 @@ class IncrementalIngest:
 
     # ---------------------------------------------------------------- apply
 
-    def apply(self, batch: DataFrame, batch_id: int, stop_before_commit: bool = False) -> bool:
+    def apply(self, batch: DataFrame, batch_id: int, stop_before_commit: bool = False,
+              upto: dt.datetime | None = None) -> bool:
         """Merge one batch; returns False when it was already committed.
 
+        ``upto`` is recorded as the latest arrival time that the batch covers.
         ``stop_before_commit`` writes the outputs but not the marker, the
         state a stop inside the batch leaves behind.
         """
@@ -96,7 +108,7 @@ class IncrementalIngest:
         new_lines = self.spark.read.parquet(lines_path)
         self._merge_hourly(rd.split_clean(new_lines)[0], batch_id, done)
         if not stop_before_commit:
-            self._commit(batch_id)
+            self._commit(batch_id, upto)
         return True
 
     def _merge_hourly(self, clean: DataFrame, batch_id: int, done: list[int]) -> None:
@@ -123,24 +135,28 @@ class IncrementalIngest:
 def ingest_in_batches(spark: SparkSession, readings: DataFrame, state_dir: str,
                       months_per_batch: int = 3, stop_after: int | None = None,
                       stop_inside: bool = False) -> IncrementalIngest:
-    """Apply all arrival batches in order, resuming after the last committed one.
+    """Apply what has arrived since the last committed batch, in order of arrival.
+
+    Each batch covers up to ``months_per_batch`` months. The next run starts at
+    the arrival time where the last one ended, included, so readings that were
+    added in the meantime are never skipped; lines met twice count once.
 
     ``stop_after`` ends the run after that many batches have been applied in
     this call (``stop_inside`` leaves the last of them uncommitted), to
     rehearse a stop; calling again resumes.
     """
     ingest = IncrementalIngest(spark, state_dir)
-    batched = arrival_batches(readings, months_per_batch)
-    ids = [r[0] for r in batched.select("_arrival_batch").distinct().orderBy("_arrival_batch")
-           .collect()]
-    applied = 0
-    for b in ids:
-        if b in ingest.committed():
-            continue
-        last = stop_after is not None and applied + 1 == stop_after
-        ingest.apply(batched.where(F.col("_arrival_batch") == b), b,
-                     stop_before_commit=last and stop_inside)
-        applied += 1
+    done, since = ingest.committed(), ingest.upto()
+    pending = readings if since is None else readings.where(F.col("received_at") >= ntz(since))
+    spans = (arrival_batches(pending, months_per_batch).groupBy("_arrival_batch")
+             .agg(F.min("received_at").alias("start"), F.max("received_at").alias("end"))
+             .orderBy("_arrival_batch").collect())
+    first_id = done[-1] + 1 if done else 0
+    for k, span in enumerate(spans):
+        last = stop_after is not None and k + 1 == stop_after
+        # A plain range, so that the scan can skip files and row groups.
+        batch = readings.where(F.col("received_at").between(ntz(span.start), ntz(span.end)))
+        ingest.apply(batch, first_id + k, stop_before_commit=last and stop_inside, upto=span.end)
         if last:
             break
     return ingest

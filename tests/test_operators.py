@@ -233,7 +233,7 @@ def test_boosted_learner_rejects_l1_penalty():
 def test_incremental_ingest_is_idempotent_and_resumes(spark, tables_dirs, tmp_path):
     from gridcast.sources import readings as rd
     from gridcast.sources.tables import read_table
-    from gridcast.streaming.incremental import arrival_batches, ingest_in_batches
+    from gridcast.streaming.incremental import ingest_in_batches
 
     readings = read_table(spark, tables_dirs["odd"], "meter_readings")
     state = str(tmp_path / "state")
@@ -246,10 +246,22 @@ def test_incremental_ingest_is_idempotent_and_resumes(spark, tables_dirs, tmp_pa
     assert ingest.quarantine().count() == full_quarantine.count()
     first = ingest.committed()[0]
     hourly_before = sorted(map(tuple, ingest.hourly().collect()))
-    batched = arrival_batches(readings, 6)
-    assert not ingest.apply(batched.where(F.col("_arrival_batch") == first), first)
+    assert not ingest.apply(readings, first)
     assert sorted(map(tuple, ingest.hourly().collect())) == hourly_before
-    assert os.path.isdir(os.path.join(state, "_commits"))
+
+
+def test_incremental_ingest_takes_readings_added_within_a_batch_period(spark, tables_dirs, tmp_path):
+    from gridcast.sources import readings as rd
+    from gridcast.sources.tables import read_table
+    from gridcast.streaming.incremental import ingest_in_batches
+
+    readings = read_table(spark, tables_dirs["odd"], "meter_readings")
+    state = str(tmp_path / "state")
+    early = readings.where("received_at < timestamp_ntz'2020-05-10 12:00:00'")
+    ingest_in_batches(spark, early, state, 12)
+    ingest = ingest_in_batches(spark, readings, state, 12)
+    assert 0 < early.count() < readings.count()
+    assert ingest.clean().count() == rd.ingest(readings)[0].count()
 
 
 def test_written_ingest_splits_every_line_once(spark, tables_dirs, tmp_path):
