@@ -1,21 +1,17 @@
-"""Katz backoff language model over a corpus: bigrams with exact backoff to single words.
+"""Katz backoff language model over a corpus: all its bigrams, backing off to single words.
 
-The model keeps the ``VOCABULARY`` most frequent words apart and puts all others
-into one class, so its bigram table has a fixed bound whatever the corpus, while
-every count behind it covers all training texts. A word of the class gets its
-own share of the class from its count; words never seen share what Good-Turing
-discounting sets aside for them.
+    P(v | u) = discounted count of (u, v) / count of u      where v was seen after u
+             = weight(u) * P(v)                             elsewhere
 
-    P(w | u) = P(class of w | class of u) * P(w | class of w)
+The weight of ``u`` is what Good-Turing discounting takes from the pairs seen,
+divided by what the other words need, so the probabilities of each context sum
+to one. ``P(v)`` is discounted too; what that frees goes to unknown words.
 
-For a seen pair, the first factor is its discounted relative frequency. For an
-unseen one it is the class's own probability times the backoff weight of ``u``,
-which is what the seen pairs left over, divided by what the unseen ones need, so
-that the probabilities of each context sum to one.
-
-Word counts are gathered by Spark, one row for each distinct word of a batch.
-Most tokens are then looked up in a table of at most ``KNOWN_WORDS`` frequent
-words that each task holds; the rest are joined with the full table of counts.
+Every word and pair of the training texts is counted and kept, in tables that
+grow with the corpus. A text first gets the backed-off value of all its tokens;
+each pair that was seen then adds its gain over that value. Tasks hold the
+figures of the most frequent words and pairs, up to a fixed number, and the
+others are joined with the tables, so those numbers change the speed alone.
 """
 
 from __future__ import annotations
@@ -28,18 +24,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import LOWER, shared_path, stored, table
+from gridcast.llm.common import LOWER, stored, table
 
-VOCABULARY = 2000
 KNOWN_WORDS = 400_000
+KNOWN_PAIRS = 2_000_000
 DISCOUNTED = 5  # counts up to this are discounted
-PARTS = 16
+END = np.int64(xxhash.xxh64_intdigest(b" ") >> 1)  # no word contains a space
+# Second halves of keys that stand for a single word, and for the sums of a text.
+WORD, SUMS = -1, -2
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of the words; they stand for the words everywhere."""
+def token_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of the words and of the end; they stand for the tokens everywhere."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    return np.append(hashes, END)
 
 
 def discounts(counts_of_counts: dict[int, int], k: int = DISCOUNTED) -> np.ndarray:
@@ -57,212 +56,228 @@ def discounts(counts_of_counts: dict[int, int], k: int = DISCOUNTED) -> np.ndarr
     return np.array([1.0] + [1 - 0.5 / r for r in range(1, k + 1)])
 
 
-def _discounted(counts: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    return counts * np.where(counts < len(ratios), ratios[np.minimum(counts, len(ratios) - 1)], 1.0)
+def _discounted(n: Column, ratios: np.ndarray) -> Column:
+    ratio = F.get(F.array(*(F.lit(float(r)) for r in ratios)), F.least(n, F.lit(len(ratios))).cast("int"))
+    return n * F.coalesce(ratio, F.lit(1.0))
+
 
+def _counts_of_counts(counted: DataFrame) -> dict[int, int]:
+    few = counted.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count()
+    return {r.n: r["count"] for r in few.collect()}
 
-def backoff_table(pairs: np.ndarray, single: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """log10 P(v | u) of all classes, from rows ``u, v, count`` and the single P(v)."""
-    m = len(single)
-    u, v, count = pairs.reshape(-1, 3).T
-    total, full = np.bincount(u, count, m), np.bincount(u, minlength=m) == m
-    share = _discounted(count, ratios) / total[u]
-    kept = np.bincount(u, share, m)
-    # The seen pairs leave half an occurrence at least, or nothing where no pair is unseen.
-    most = np.where(full, 1.0, 1 - 0.5 / np.maximum(total, 1))
-    kept_now = np.where(full, 1.0, np.minimum(kept, most)) * (total > 0)
-    share *= (kept_now / np.where(kept > 0, kept, 1))[u]
-    unseen = np.where(full, 1.0, 1 - np.bincount(u, single[v], m))
-    weight = np.where(full, 0.0, (1 - kept_now) / unseen)
-    table = np.log10(np.maximum(np.outer(weight, single), 1e-300)).astype(np.float32)
-    table[u, v] = np.log10(share)
-    return table
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in the sorted keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 @dataclass
-class KatzModel:
-    """All that a task needs to score texts, but for the counts of infrequent words.
+class Frequent:
+    """What each task holds: frequent words in the order of their hashes, and frequent pairs.
 
-    Class 0 holds the words without a class of their own; class 1 is the end of
-    a text, which is also what stands before its first word.
+    The code of a word is its place here, or its hash if it isn't held. A pair
+    of held words has the key ``code of u << 32 | code of v``.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    values: np.ndarray
+    pairs: np.ndarray
+    gains: np.ndarray
+
+
+@dataclass
+class KatzModel:
+    """``figures(u, v, n, value)`` has a row for each pair, and one with ``v = WORD`` for each word.
+
+    The value of a pair is its gain over backing off. That of a word is log10
+    of its own probability times its weight as a context.
+    """
+
     n_tokens: int
     n_types: int
-    n_texts: int
-    ratios: np.ndarray
-    rest: float
-    unseen: float
-    table: np.ndarray | None = None
-
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count and class of each word; the count is -1 for words that are not held here."""
-        if not len(self.hashes):
-            return np.full(len(words), -1), np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        held = self.hashes[at] == words
-        return np.where(held, self.counts[at], -1), np.where(held, self.classes[at], 0)
-
-    def share_of_rest(self, counts: np.ndarray) -> np.ndarray:
-        """log10 P(w | class 0) for words with these counts; 0 is a word never seen."""
-        return np.log10(np.where(counts > 0, _discounted(counts, self.ratios), self.unseen) / self.rest)
-
-    def add_one(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the add-one estimate, the usual baseline."""
-        return np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
-
-
-def _classes(batch, model: KatzModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes and counts, classes with the end of each text, and the ends' positions."""
-    words = [word_hashes(t.as_py()) for t in batch.column("text")]
-    hashes = np.concatenate([np.zeros(0, np.int64), *words])
-    stops = np.cumsum([len(w) for w in words], dtype=np.int64)
-    counts, classes = model.look_up(hashes)
-    return hashes, np.insert(counts, stops, model.n_texts), np.insert(classes, stops, 1), stops
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over ``texts(text)``."""
+    unknown: float
+    frequent: Frequent
+    figures: DataFrame
+
+
+def token_counts(texts: DataFrame) -> DataFrame:
+    """``word, n`` over ``texts(text)``, ends included."""
     def run(batches):
         for batch in batches:
-            words = np.concatenate([np.zeros(0, np.int64),
-                                    *(word_hashes(t.as_py()) for t in batch.column("text"))])
+            tokens = np.concatenate([np.zeros(0, np.int64), *(token_hashes(t.as_py()) for t in batch.column("text"))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in np.unique(words, return_counts=True)], names=["word", "n"])
+                [pa.array(x) for x in np.unique(tokens, return_counts=True)], names=["word", "n"])
     return (texts.select("text").mapInArrow(run, "word long, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def pair_counts(texts: DataFrame, model) -> DataFrame:
-    """``u, v, n``: how often class ``v`` follows class ``u``; ``model`` is a broadcast."""
+def pair_counts(texts: DataFrame, hashes) -> DataFrame:
+    """``u, v, n``: how often code ``v`` follows code ``u``; ``hashes`` is a broadcast."""
     def run(batches):
-        m = 2 + int(model.value.classes.max(initial=1))
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            classes = _classes(batch, model.value)[2]
-            pairs = np.concatenate([[1], classes[:-1]]) * m + classes
-            found, n = np.unique(pairs, return_counts=True)
-            merged, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n]), len(merged)).astype(np.int64)
-            keys = merged
-        yield pa.RecordBatch.from_arrays([pa.array(keys // m), pa.array(keys % m), pa.array(counts)],
-                                         names=["u", "v", "n"])
+            tokens = np.concatenate([END[None], *(token_hashes(t.as_py()) for t in batch.column("text"))])
+            at, held = _find(hashes.value, tokens)
+            # Words not held are numbered within the batch, so that a pair fits one integer.
+            others, number = np.unique(tokens[~held], return_inverse=True)
+            at[~held] = len(hashes.value) + number
+            codes = np.concatenate([np.arange(len(hashes.value)), others])
+            pairs, n = np.unique(at[:-1] << 32 | at[1:], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes[pairs >> 32]), pa.array(codes[pairs & 0xFFFFFFFF]), pa.array(n)],
+                names=["u", "v", "n"])
+    # Each batch is counted already, so its rows go straight to the final sum.
     return (texts.select("text").mapInArrow(run, "u long, v long, n long")
-            .groupBy("u", "v").agg(F.sum("n").alias("n")))
+            .repartition("u", "v").groupBy("u", "v").agg(F.sum("n").alias("n")))
 
 
-def _frequent(words: DataFrame, most: int) -> DataFrame:
-    """The words above a count that at most ``most`` words exceed."""
+def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The rows above a count that at most ``most`` rows exceed."""
     step = F.floor(F.log2("n") * 8)
-    sizes = words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    sizes = counted.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
     held, least = 0, None
     for r in sizes:
         held += r["count"]
         if held > most:
             break
         least = r.step
-    return words.where(step >= least) if least is not None else words.limit(0)
+    return counted.where(step >= least) if least is not None else counted.limit(0)
 
 
-def fit_katz(texts: DataFrame, vocabulary: int = VOCABULARY,
-             known_words: int = KNOWN_WORDS) -> tuple[KatzModel, DataFrame]:
-    """The model of ``texts(text)``, and its table of word counts.
+def _with_words(pairs: DataFrame, words: DataFrame, key: str, n_held: int) -> DataFrame:
+    """``pairs`` with the columns of the word whose code is in ``key``.
 
-    Both count tables are written to the shared folder, that of pairs in parts
-    by context. Without any text, every word is equally unknown.
+    Held words, which most pairs contain, are broadcast: ``n_held`` rows.
     """
-    spark = texts.sparkSession
-    words = stored(word_counts(texts), "word-counts")
-    n_texts = texts.count()
-    n_types, n_words = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    rare = {r.n: r["count"] for r in
-            words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+    words, held = words.withColumnRenamed("code", key), F.col(key).between(0, n_held - 1)
+    return (pairs.where(held).join(F.broadcast(words.where(held)), key)
+            .unionByName(pairs.where(~held).join(words.where(~held), key)))
+
+
+def fit_katz(texts: DataFrame, known_words: int = KNOWN_WORDS,
+             known_pairs: int = KNOWN_PAIRS) -> KatzModel:
+    """The model of ``texts(text)``. Without any text, every word is equally unknown."""
+    context = texts.sparkSession.sparkContext
+    counted = stored(token_counts(texts), "token-counts")
+    n_types, n_tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    rare = _counts_of_counts(counted)
     ratios = discounts(rare)
     freed = sum((1 - ratios[r]) * r * rare.get(r, 0) for r in range(1, DISCOUNTED + 1))
+    unknown = max(freed, 0.5)
+    total = n_tokens - freed + unknown
 
-    held = _frequent(words, known_words).toArrow()
-    hashes, counts = (held.column(c).to_numpy().astype(np.int64) for c in ("word", "n"))
-    order = np.lexsort((hashes, -counts))
-    classes = np.zeros(len(hashes), np.int64)
-    own = order[:vocabulary]
-    classes[own] = np.arange(len(own)) + 2
-    by_hash = np.argsort(hashes)
-
-    single = np.zeros(2 + len(own))
-    single[2:] = _discounted(counts[own], ratios)
-    unseen = max(freed, 0.5)
-    rest = max(n_words - freed - single.sum(), 0.0) + unseen
-    single[:2] = rest, max(n_texts, 0.5)
-    model = KatzModel(hashes[by_hash], counts[by_hash], classes[by_hash], n_words + n_texts,
-                      n_types + (n_texts > 0), n_texts, ratios, rest, unseen)
-
-    path = shared_path(spark, "class-pairs")
-    (pair_counts(texts, spark.sparkContext.broadcast(model)).withColumn("part", F.pmod("u", F.lit(PARTS)))
-     .write.partitionBy("part").parquet(path))
-    # At most (vocabulary + 2) squared rows.
-    found = spark.read.schema("u long, v long, n long").parquet(path).toArrow()
-    pairs = np.stack([found.column(c).to_numpy() for c in ("u", "v", "n")], axis=1)
-    few = np.bincount(pairs[:, 2][pairs[:, 2] <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
-    model.table = backoff_table(pairs, single / single.sum(), discounts(dict(enumerate(few.tolist()))))
-    return model, words
-
-
-def score_texts(docs: DataFrame, model: KatzModel, words: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    held = _most_frequent(counted, known_words).select("word").toArrow().column(0).to_numpy()
+    hashes = context.broadcast(np.sort(held.astype(np.int64)))
+    n_held = len(held)
+    pairs = stored(pair_counts(texts, hashes), "pair-counts")
+    pair_ratios = discounts(_counts_of_counts(pairs))
+
+    def encode(batches):
+        for batch in batches:
+            word = batch.column("word").to_numpy()
+            at, known = _find(hashes.value, word)
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(known, at, word)), batch.column("n")],
+                                             names=["code", "n"])
+    words = stored(counted.mapInArrow(encode, "code long, n long")
+                   .withColumn("p", _discounted(F.col("n"), ratios) / total), "word-shares")
+    contexts = (_with_words(pairs, words.select("code", "p"), "v", n_held)
+                .groupBy(F.col("u").alias("code"))
+                .agg(F.sum(_discounted(F.col("n"), pair_ratios)).alias("kept"), F.sum("p").alias("seen")))
+    # The pairs seen leave half an occurrence at least to the others.
+    kept = F.least("kept", F.col("n") - 0.5)
+    weight = F.log10((1 - kept / F.col("n")) / (1 - F.col("seen")))
+    words = stored(words.join(contexts, "code").select(
+        "code", "n", F.log10("p").alias("own"), weight.alias("weight"),
+        (F.log10(kept / F.col("kept") / F.col("n")) - weight).alias("after")), "word-figures")
+
+    def gains(some: DataFrame) -> DataFrame:
+        both = _with_words(_with_words(some, words.select("code", "own"), "v", n_held),
+                           words.select("code", "after"), "u", n_held)
+        gain = F.log10(_discounted(F.col("n"), pair_ratios)) + F.col("after") - F.col("own")
+        return both.select("u", "v", "n", gain.alias("value"))
+
+    own = words.select("code", "n", (F.col("own") + F.col("weight")).alias("value"))
+    rows = own.where(F.col("code").between(0, n_held - 1)).orderBy("code").toArrow()
+    inside = pairs.where(F.col("u").between(0, n_held - 1) & F.col("v").between(0, n_held - 1))
+    often = gains(_most_frequent(inside, known_pairs)).select(
+        (F.shiftleft("u", 32) + F.col("v")).alias("pair"), F.col("value").cast("float")).toArrow()
+    order = np.argsort(often.column("pair").to_numpy())
+    frequent = Frequent(hashes.value, rows.column("n").to_numpy(), rows.column("value").to_numpy(),
+                        often.column("pair").to_numpy()[order], often.column("value").to_numpy()[order])
+    figures = gains(pairs).unionByName(own.select(
+        F.col("code").alias("u"), F.lit(WORD).cast("long").alias("v"), "n", "value"))
+    return KatzModel(n_tokens, n_types, float(np.log10(unknown / total)), frequent, figures)
+
+
+def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id") -> DataFrame:
     """One row per row of ``docs(id_col, text)``: ``id_col, n_tokens, n_known, base_score, score``.
 
     ``score`` is the log10 probability of the whole text and its end, and
     ``base_score`` the same under add-one word frequencies. Null and blank
     texts consist of their end alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
+    everything = model.n_tokens + model.n_types + 1
 
     def run(batches):
         m = shared.value
         for batch in batches:
             if not batch.num_rows:
                 continue
-            hashes, counts, classes, stops = _classes(batch, m)
-            starts = np.concatenate([[0], stops[:-1] + np.arange(1, len(stops))])
-            held = counts >= 0
-            score = m.table[np.concatenate([[1], classes[:-1]]), classes].astype(np.float64)
-            score += np.where(held & (classes == 0), m.share_of_rest(np.maximum(counts, 0)), 0)
-            base = np.where(held, m.add_one(np.maximum(counts, 0)), 0)
-            one = np.ones(len(counts), np.int64)
-            sums = [np.add.reduceat(x, starts) for x in (one, one * (counts > 0), base, score, one * ~held)]
-            # Ends are always held, so what is missing are words, in the same order.
-            missing = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(sums[4])]), pa.int32()),
-                pa.array(hashes[np.delete(~held, stops + np.arange(len(stops)))]))
+            texts = [token_hashes(t.as_py()) for t in batch.column("text")]
+            tokens = np.concatenate(texts)
+            sizes = np.array([len(t) for t in texts])
+            starts = np.cumsum(sizes) - sizes
+            at, held = _find(m.hashes, tokens)
+            codes = np.where(held, at, tokens)
+            before = np.roll(codes, 1)
+            before[starts] = codes[starts + sizes - 1]
+            held_before = np.roll(held, 1)
+            held_before[starts] = held[starts + sizes - 1]
+            place, paired = _find(m.pairs, np.where(held & held_before, before << 32 | codes, -1))
+
+            score, base = np.zeros(len(tokens)), np.zeros(len(tokens))
+            score[held] = m.values[at[held]]
+            score[paired] += m.gains[place[paired]]
+            base[held] = np.log10((m.counts[at[held]] + 1) / everything)
+            sums = [sizes, *(np.add.reduceat(x, starts) for x in (held.astype(np.int64), base, score))]
+
+            # One row of sums for each text, and one for each word and pair to look up.
+            row = batch.column("row").to_numpy()
+            of_token = np.repeat(row, sizes)
+            n_wanted = int((~held).sum() + (~paired).sum())
+            rows = np.concatenate([row, of_token[~held], of_token[~paired]])
+            u = np.concatenate([row, codes[~held], before[~paired]])
+            v = np.concatenate([np.full(len(row), SUMS), np.full((~held).sum(), WORD), codes[~paired]])
+            names = ["id", "n_tokens", "n_known", "base_score", "score"]
+            own = pa.StructArray.from_arrays([batch.column("id"), *map(pa.array, sums)], names=names)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x) for x in sums[:4]), missing],
-                names=["id", "n_tokens", "n_known", "base_score", "score", "missing"])
-
-    first = stored(docs.select(F.col(id_col).alias("id"), "text").mapInArrow(
-        run, "id long, n_tokens long, n_known long, base_score double, score double, missing array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    n = F.coalesce("n", F.lit(0))
-    ratio = F.get(F.array(*(F.lit(float(r)) for r in model.ratios)), n.cast("int"))
-    mass = F.when(n == 0, model.unseen).when(n <= DISCOUNTED, n * ratio).otherwise(n)
-    late = (first.select("row", F.explode("missing").alias("word")).join(words, "word", "left")
-            .groupBy("row").agg(
-                F.sum((n > 0).cast("long")).alias("known"),
-                F.sum(F.log10((n + 1) / (model.n_tokens + model.n_types + 1))).alias("base"),
-                F.sum(F.log10(mass / model.rest)).alias("rest")))
-    late = stored(late, "late-scores")
-    return first.drop("missing").join(late, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
+                [pa.array(rows), pa.array(u), pa.array(v), pa.concat_arrays([own, pa.nulls(n_wanted, own.type)])],
+                names=["row", "u", "v", "sums"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    wanted = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), "text").mapInArrow(
+        run, f"row long, u long, v long, sums struct<id:{id_type},n_tokens:bigint,n_known:bigint,"
+             "base_score:double,score:double>")
+    word, n = F.col("v") == WORD, F.coalesce("n", F.lit(0))
+    value = F.coalesce("value", F.when(word, model.unknown).otherwise(0.0))
+    return (wanted.join(model.figures, ["u", "v"], "left").groupBy("row").agg(
+        F.max("sums").alias("sums"), F.sum((word & (n > 0)).cast("long")).alias("known"),
+        F.sum(F.when(word, F.log10((n + 1) / everything)).otherwise(0.0)).alias("base"),
+        F.sum(value).alias("value"))
+        .select(F.col("sums.id").alias(id_col), "sums.n_tokens", (F.col("sums.n_known") + F.col("known")).alias("n_known"),
+                (F.col("sums.base_score") + F.col("base")).alias("base_score"),
+                (F.col("sums.score") + F.col("value")).alias("score")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all ``documents`` under a model that a seventh of them never enters."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    model, words = fit_katz(docs.where(~held_out))
-    return score_texts(docs, model, words).select(
+    model = fit_katz(docs.where(~held_out))
+    return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

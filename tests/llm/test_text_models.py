@@ -60,31 +60,63 @@ def test_toxicity_scores_odd_texts_and_keeps_columns(spark):
     assert toxicity.fit_toxicity(one_label.limit(0)).score("a") == 0.5
 
 
-def test_language_model_is_normalised(spark):
+def katz_by_hand(texts):
+    """A function giving log10 P(v | u), from plain dictionaries; None is the end of a text."""
+    tokens = [[None, *t.lower().split(), None] for t in texts]
+    single = Counter(w for t in tokens for w in t[1:])
+    pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
+
+    def mass(counts):
+        ratios = language_model.discounts(Counter(counts.values()))
+        return {k: n * (ratios[n] if n < len(ratios) else 1) for k, n in counts.items()}
+    own, both = mass(single), mass(pairs)
+    free = max(sum(single.values()) - sum(own.values()), 0.5)
+    total = sum(own.values()) + free
+
+    def p(v):
+        return own.get(v, free) / total
+
+    def conditional(u, v):
+        if u not in single:
+            return np.log10(p(v))
+        seen = [b for a, b in pairs if a == u]
+        kept = sum(both[u, b] for b in seen)
+        now = min(kept, single[u] - 0.5)
+        if (u, v) in pairs:
+            return np.log10(both[u, v] * now / kept / single[u])
+        return np.log10((1 - now / single[u]) / (1 - sum(map(p, seen))) * p(v))
+    return single, conditional
+
+
+@pytest.mark.parametrize("known", [(0, 0), (15, 10), (10_000, 10_000)])
+def test_language_model_equals_plain_katz(spark, known):
     rng = random.Random(3)
-    texts = [" ".join(rng.choices([f"w{int(rng.expovariate(0.05))}" for _ in range(50)], k=30)) for _ in range(200)]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string")
-    model, words = language_model.fit_katz(docs, vocabulary=20, known_words=40)
-    assert np.allclose((10.0 ** model.table.astype(float)).sum(axis=1), 1, atol=1e-5)
-    own = dict(zip(model.hashes.tolist(), model.classes.tolist()))
-    rest = np.array([0] + [r.n for r in words.collect() if not own.get(r.word)])
-    assert np.isclose((10 ** model.share_of_rest(rest)).sum(), 1)
-    counts = Counter(w for t in texts for w in t.split()) | {None: len(texts) + 2}
+    names = [f"w{int(rng.expovariate(0.05))}" for _ in range(50)]
+    texts = [" ".join(rng.choices(names, k=30)) for _ in range(60)] + ["hot pair " * 40, "", ""]
+    docs = spark.createDataFrame(list(enumerate([*texts[:-1], None])), "doc_id long, text string")
+    model = language_model.fit_katz(docs, *known)
+    counts, conditional = katz_by_hand(texts)
+    for u in [None, "hot", "never", names[0]]:
+        assert np.isclose(sum(10 ** conditional(u, v) for v in [*counts, "unknown"]), 1)
     n = sum(counts.values())
-    new = spark.createDataFrame([(1, texts[0] + " neverseen"), (2, None)], "doc_id long, text string")
-    for r, text in zip(language_model.score_texts(new, model, words).orderBy("doc_id").collect(), [texts[0] + " neverseen", ""]):
-        tokens = [*text.split(), None]
+    fresh = [texts[0] + " neverseen W1 neverseen", texts[1], "hot hot", ""]
+    got = language_model.score_texts(
+        spark.createDataFrame(list(enumerate(fresh)), docs.schema), model).orderBy("doc_id").collect()
+    for r, text in zip(got, fresh, strict=True):
+        tokens = [*text.lower().split(), None]
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(t in counts for t in tokens))
-        assert np.isclose(r.base_score, sum(np.log10((counts.get(t, 0) + 1) / (n + len(counts) + 1)) for t in tokens))
-        assert np.isfinite(r.score) and r.score < 0
+        assert np.isclose(r.base_score, sum(np.log10((counts[t] + 1) / (n + len(counts) + 1)) for t in tokens))
+        assert np.isclose(r.score, sum(conditional(u, v) for u, v in zip([None, *tokens], tokens)), rtol=1e-5)
 
 
 def test_language_model_without_texts(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
-    model, words = language_model.fit_katz(none)
-    assert language_model.score_texts(none, model, words).count() == 0
-    row = language_model.score_texts(spark.createDataFrame([(1, "a b")], none.schema), model, words).first()
-    assert (row.n_tokens, row.n_known) == (3, 0) and np.isfinite(row.score)
+    model = language_model.fit_katz(none)
+    assert language_model.score_texts(none, model).count() == 0
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], none.schema)
+    got = language_model.score_texts(rows, model).collect()
+    assert sorted((r.n_tokens, r.n_known) for r in got) == [(1, 0), (3, 0), (3, 0)]
+    assert all(np.isfinite(r.score) for r in got)
 
 
 @pytest.mark.parametrize("lengths", [[], [7], [100] * 50, list(range(1, 101)), [60, 40, 60, 40, 30, 70]])
