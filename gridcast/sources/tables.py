@@ -57,37 +57,46 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df
 
 
-def read_meter_csv(spark: SparkSession, path: str, ts_col: str = "Zeitstempel",
+def _text_position():
+    """A number that grows from row to row of a text file, also where the file is read in parts.
+
+    It is the first byte of the part plus the rows that its task read before,
+    which are fewer than the bytes of a part.
+    """
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.col("_metadata.file_block_start") + in_task
+
+
+def read_meter_csv(spark: SparkSession, path: str, meter_id: int = 0, site_id: int = 0,
                    value_col: str = "kWh", ts_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Read meter CSV exports whose line 1 is a title and line 2 the header.
+    """Read CSV exports of one meter as rows of ``meter_readings``.
 
-    Line 1 becomes Spark's header and is discarded; the real header (line 2)
-    arrives as a data row and is filtered out. All cells are read as text, the
-    stamp is parsed to ``timestamp_ntz`` and the file path and line number of
-    every row are kept for later keep-first and de-duplication steps.
+    Line 1 of an export is a title, line 2 the header, and each further line a
+    stamp and a value. A malformed stamp becomes null, so that ingest
+    quarantines the line. ``line_no`` grows with the lines of a file but may
+    skip numbers, and ``received_at`` is when the file was last written, in UTC.
     """
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .schema(T.StructType([T.StructField("c0", S), T.StructField("c1", S)]))
-           .csv(path))
-    raw = raw.select("c0", "c1", F.col("_metadata.file_path").alias("source_file"))
-    body = raw.where(~((F.trim("c0") == ts_col) & (F.trim("c1") == value_col)))
-    return body.select(
-        F.to_timestamp_ntz(F.trim("c0"), F.lit(ts_format)).alias(ts_col),
-        F.col("c1").alias(value_col),
-        "source_file")
-
-
-def read_series_csv(spark: SparkSession, path: str, ts_col: str, schema: T.StructType,
+    raw = (spark.read.option("header", True).option("timestampNTZFormat", ts_format)
+           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+           .schema(_schema(("zeitstempel", TS), ("kwh", S))).csv(path))
+    written = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                                 F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    rows = raw.select(F.lit(meter_id).cast("long").alias("meter_id"),
+                      F.lit(site_id).cast("long").alias("site_id"), "zeitstempel", "kwh",
+                      F.col("_metadata.file_path").alias("source_file"),
+                      _text_position().alias("line_no"), written.alias("received_at"))
+    return rows.where(F.col("zeitstempel").isNotNull() | ~F.col("kwh").eqNullSafe(value_col))
+
+
+def read_series_csv(spark: SparkSession, path: str, schema: T.StructType,
                     ts_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Read a headed CSV with an explicit schema; the time column is parsed zone-less.
+    """Read a headed CSV with an explicit schema; malformed cells become null.
 
-    ``schema`` lists every column; its time column is declared as text and
-    parsed here with ``ts_format``.
+    ``_file`` and ``_row`` tell the order of the rows, as in ``read_table``.
     """
-    text_schema = T.StructType([T.StructField(f.name, S if f.name == ts_col else f.dataType, True)
-                                for f in schema.fields])
-    df = spark.read.option("header", True).schema(text_schema).csv(path)
-    return df.withColumn(ts_col, F.to_timestamp_ntz(F.col(ts_col), F.lit(ts_format)))
+    df = (spark.read.option("header", True).option("timestampNTZFormat", ts_format)
+          .schema(schema).csv(path))
+    return df.select("*", F.col("_metadata.file_path").alias(FILE_COL), _text_position().alias(ROW_COL))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",

@@ -15,7 +15,8 @@ from gridcast.operators import fill, grid, joins, lags, metrics, resample, split
 from gridcast.operators.least_squares import LinearChain, fit_linear_chain
 from gridcast.operators.preprocess import Preprocessor, PreprocessorModel
 from gridcast.plans import features as fe
-from gridcast.sources.tables import read_meter_csv
+from gridcast.sources import readings
+from gridcast.sources.tables import SCHEMAS, read_meter_csv, read_series_csv
 
 T0 = dt.datetime(2019, 1, 1)
 
@@ -24,16 +25,37 @@ def h(n: int) -> dt.datetime:
     return T0 + dt.timedelta(hours=n)
 
 
-def test_meter_csv_resamples_to_hourly_mwh(spark, tmp_path):
+def test_meter_csv_is_ingested_and_bad_lines_are_quarantined(spark, tmp_path):
     # Made-up export: a title line, the real header on line 2, then readings.
     (tmp_path / "export.csv").write_text(
-        "title,unit\nZeitstempel,kWh\n2019-01-01 00:15:00,1000\n2019-01-01 00:30:00,2000\n"
+        "title,unit\nZeitstempel,kWh\n2019-01-01 00:15:00,1000\n2019-01-01 00:30:00, 2000\n"
         "2019-01-01 00:45:00,3000\n2019-01-01 01:00:00,4000\n2019-01-01 01:15:00,500\n"
-        "2019-01-01 02:15:00,\n")
-    raw = read_meter_csv(spark, str(tmp_path / "export.csv"))
-    kept = raw.select(F.lit(1).alias("k"), "Zeitstempel", kwh_to_mwh(F.col("kWh")).alias("mwh"))
-    out = resample.resample_hourly(kept, ["k"], stamp="Zeitstempel").orderBy("datetime").collect()
-    assert [(r.datetime, r.active_losses) for r in out] == [(h(0), 10.0), (h(1), 0.5), (h(2), 0.0)]
+        "2019-13-45 01:30:00,7\n2019-01-01 01:45:00,n/a\n2019-01-01 02:15:00,\n")
+    raw = read_meter_csv(spark, str(tmp_path / "export.csv"), meter_id=5)
+    assert [(f.name, f.dataType) for f in raw.schema] == [(f.name, f.dataType) for f in SCHEMAS["meter_readings"]]
+    clean, quarantine = readings.ingest(raw)
+    out = resample.hourly_meter_energy(clean).orderBy("datetime").collect()
+    assert [(r.meter_id, r.datetime, r.active_losses) for r in out] == [(5, h(0), 10.0), (5, h(1), 0.5), (5, h(2), 0.0)]
+    assert sorted((r.kwh, r.reason) for r in quarantine.collect()) == [
+        ("7", readings.REASON_NULL_TS), ("n/a", readings.REASON_BAD_NUMBER)]
+
+
+def test_csv_rows_keep_their_order_when_a_file_is_read_in_parts(spark, tmp_path):
+    lines = [f"2019-01-01 {i // 60 % 24:02}:{i % 60:02}:00,{i}" for i in range(3000)]
+    (tmp_path / "export.csv").write_text("\n".join(["title,unit", "Zeitstempel,kWh", *lines]))
+    (tmp_path / "series.csv").write_text("\n".join(["datetime,ntc_a,ntc_b,ntc_c", *(f"{x},," for x in lines), "bad,1,,"]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        raw = read_meter_csv(spark, str(tmp_path / "export.csv"))
+        assert raw.rdd.getNumPartitions() > 5
+        got = sorted((r.line_no, int(r.kwh)) for r in raw.collect())
+        series = read_series_csv(spark, str(tmp_path / "series.csv"), SCHEMAS["transfer_capacity"])
+        first = joins.keep_first_in_file(series.where("datetime is not null"), ["datetime"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [v for _, v in got] == list(range(3000)) and len({n for n, _ in got}) == 3000
+    assert sorted(r.ntc_a for r in first) == list(range(1440))
 
 
 def test_kwh_status_classifies_odd_cells(spark):
