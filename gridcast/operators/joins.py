@@ -50,9 +50,13 @@ def align_series(base: DataFrame, covariates: Sequence[DataFrame], on: Sequence[
 
 
 def national_holiday_dates(holidays: DataFrame) -> DataFrame:
-    """Distinct dates of rows without a canton (national holidays)."""
-    return (holidays.where(F.col("canton").isNull())
-            .select("holiday_date").distinct())
+    """Distinct dates of national holidays: rows without a canton, or all where there is no such column.
+
+    The calendar that ``holiday_calendar`` makes from rules has none.
+    """
+    if "canton" in holidays.columns:
+        holidays = holidays.where(F.col("canton").isNull())
+    return holidays.select("holiday_date").distinct()
 
 
 def flag_holidays(df: DataFrame, dates: DataFrame, ts: str = "datetime",

@@ -75,13 +75,18 @@ def fold_cut_points(train: DataFrame, ts: str, n_splits: int = 3) -> list[tuple]
     return [(f, at[c], at.get(c + m)) for f, c in cuts.items()]
 
 
-def expanding_folds(train: DataFrame, ts: str, cuts: list[tuple]) -> DataFrame:
-    """One row per (fold, row) in a fold with role 'train' or 'validate'."""
+def expanding_folds(train: DataFrame, ts: str, cuts: list[tuple], gap_hours: int = 0) -> DataFrame:
+    """One row per (fold, row) in a fold with role 'train' or 'validate'.
+
+    The last ``gap_hours`` before a fold's validation rows are left out of its
+    training rows. A gap as long as the horizon keeps labels from reaching
+    into the validation period.
+    """
     t = F.col(ts)
     roles = []
     for f, first_val, first_after in cuts:
         after_ok = t < ntz(first_after) if first_after is not None else F.lit(True)
-        role = (F.when(t < ntz(first_val), F.lit("train"))
+        role = (F.when(t < ntz(first_val) - hours(gap_hours), F.lit("train"))
                 .when((t >= ntz(first_val)) & after_ok, F.lit("validate")))
         roles.append(F.struct(F.lit(f).alias("fold"), role.alias("role")))
     return (train.select("*", F.explode(F.array(*roles)).alias("_fr"))

@@ -181,6 +181,16 @@ def test_expanding_folds(spark):
     assert sorted(got[(0, "train")]) == [0, 1, 2, 3] and sorted(got[(0, "validate")]) == [4, 5]
     assert sorted(got[(1, "train")]) == list(range(6)) and sorted(got[(1, "validate")]) == [6, 7]
     assert sorted(got[(2, "train")]) == list(range(8)) and sorted(got[(2, "validate")]) == [8, 9]
+    apart = splits.expanding_folds(df, "datetime", splits.fold_cut_points(df, "datetime", 3), gap_hours=2)
+    sizes = {(r.fold, r.role): r["count"] for r in apart.groupBy("fold", "role").count().collect()}
+    assert sizes == {(f, role): n for f in range(3) for role, n in (("train", 2 + 2 * f), ("validate", 2))}
+
+
+def test_holiday_flag_from_rules(spark):
+    calendar = holiday_calendar(spark.createDataFrame([(2019,)], "year int"))
+    stamps = spark.createDataFrame([(h(5),), (h(29),)], "datetime timestamp_ntz")
+    flagged = joins.flag_holidays(stamps, joins.national_holiday_dates(calendar))
+    assert {r.datetime: r.holiday_name for r in flagged.collect()} == {h(5): 1, h(29): 0}
 
 
 def test_preprocessing_scales_imputes_and_encodes(spark):
