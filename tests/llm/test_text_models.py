@@ -194,6 +194,37 @@ def test_licence_rules(spark):
         assert licences.known_sentences(f"Heading\n{sentence}.") == [name]
 
 
+BSD = ". ".join(licences.SENTENCES[k] for k in ("bsd-permitted", "bsd-source", "bsd-binary"))
+
+
+@pytest.mark.parametrize("text, want", [
+    (BSD + ".", ["BSD-2-Clause"]),
+    (BSD + ".\n3. Neither the name of Made-up Labs, Inc. nor the names of its\n   contributors may be used to endorse or promote "
+     "products derived from\n   this software without specific prior written permission.", ["BSD-3-Clause"]),
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("It works. foo.js is released under the terms of the GNU LGPL v2.1 or later - see COPYING", ["LGPL-2.1-or-later"]),
+    ("Licensed under the MIT License\nAnother line follows", ["MIT"]),
+    ("Dual licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: (mit OR MPL-2.0) AND ISC\nimport os", ["MIT", "MPL-2.0", "ISC"]),
+    ("/* SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 */", ["GPL-2.0-only WITH Classpath-exception-2.0"]),
+    ("License: AGPLv3+", ["AGPL-3.0-or-later"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("Published under CC0 1.0.", ["CC0-1.0"]),
+    ("This project is not licensed under the MIT License.", []),
+    ("This project is not\nlicensed under the MIT License.", []),
+    ("SPDX-License-Identifier: see below", []),
+])
+def test_licences_in_usual_wordings(text, want):
+    assert licences.match_rules(licences.known_sentences(text)) == want
+
+
+def test_licence_tables_can_be_extended(spark):
+    docs = spark.createDataFrame([("Use it for good.\nUnder the Tea License",), ("Licensed under the Tea License",)], "text string")
+    got = licences.find_licences(docs, sentences={"good": "Use it for good"}, rules=[("LicenseRef-Good", ("good",))],
+                                 names={"Tea": "LicenseRef-Tea"}).collect()
+    assert [r.licences for r in got] == [["LicenseRef-Good"], ["LicenseRef-Tea"]]
+
+
 def test_web_archive_records_link_back(spark):
     page = '<html lang="en"><title>A &amp; B</title><script>x</script><p>One <b>two</b><p><a title=">" href="/c">c</a>'
     rows = spark.createDataFrame([(1, "http://h.example/a", page, "<urn:x>", "H: 1\r\nI: 2"), (2, None, None, None, None)],
