@@ -11,8 +11,8 @@ shards are made such that equal strings always meet:
    others go to the shard of their anchor, equal pieces once only.
 3. Each shard is sorted by Larsson-Sadakane refinement, and Kasai's common
    prefixes tell which of its strings are equal. Where the pieces of an anchor
-   fill several shards, the strings of each are looked up in the others by
-   binary search.
+   overflow a shard, as at the edges of a passage that stands in very many
+   different surroundings, its strings meet by their own hashes instead.
 4. The repeated ranges go back to the documents.
 
 Which anchors repeat is passed on as a bit table of fixed size; a bit set by
@@ -21,6 +21,8 @@ chance sends a piece to a shard in vain, without any effect on the result.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ ANCHOR = 64
 BLOCK = 1 << 20
 SHARD_BYTES = (1 << 21) - 1024
 FILTER_BITS = 1 << 27
+RANGES = "anchor long, piece long, starts array<long>, ends array<long>"
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -165,52 +168,67 @@ def covered(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shards(rows):
-    """Lists of ``(anchor, piece, text)`` of bounded size, and whether an anchor goes on."""
+    """Lists of ``(anchor, piece, text)`` of bounded size that hold all pieces of their anchors."""
     shard, size = [], 0
-    for row in rows:
-        if shard and size + len(row[2]) > SHARD_BYTES:
-            yield shard, shard[-1][0] == row[0]
+    for _, group in groupby(rows, itemgetter(0)):
+        group = list(group)
+        more = sum(len(row[2]) for row in group)
+        if shard and size + more > SHARD_BYTES:
+            yield shard
             shard, size = [], 0
-        shard.append(row)
-        size += len(row[2])
+        shard += group
+        size += more
     if shard:
-        yield shard, False
+        yield shard
 
 
-def _sort_shards(batches):
-    """``anchor, piece, starts, ends`` for pieces that arrive in order of their anchors."""
-    def finish(shards):
-        marked = [(shard, *repeated_starts([r[2] for r in shard])) for shard in shards]
-        if len(marked) > 1:
-            texts = [np.frombuffer(b"".join(r[2] for r in s), np.uint8) for s in shards]
-            hashes = [np.where(w, np.append(np.concatenate([rolling_hashes(t[a:a + BLOCK + LENGTH - 1], LENGTH)
-                                                            for a in range(0, len(t) - LENGTH + 1, BLOCK)]),
-                                            np.zeros(LENGTH - 1, np.uint64)), 0)
-                      for t, (_, w, _, _) in zip(texts, marked)]
-            listed = [np.unique(h[w]) for h, (_, w, _, _) in zip(hashes, marked)]
-            for i, (_, whole, twice, _) in enumerate(marked):
-                for j, other in enumerate(listed):
-                    if i != j:
-                        at = np.minimum(np.searchsorted(other, hashes[i]), len(other) - 1)
-                        twice |= whole & (other[at] == hashes[i])
-        rows = []
-        for shard, _, twice, heads in marked:
-            for (anchor, piece, text), head in zip(shard, heads):
-                starts, ends = covered(np.flatnonzero(twice[head:head + len(text)]))
-                if len(starts):
-                    rows.append((anchor, piece, starts, ends))
-        columns = list(zip(*rows)) or [()] * 4
-        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                          names=["anchor", "piece", "starts", "ends"])
+def _ranges(rows) -> pa.RecordBatch:
+    """``anchor, piece, starts, ends`` from ``(anchor, piece, sorted starts)``, without empty ones."""
+    columns = list(zip(*((anchor, piece, *covered(at)) for anchor, piece, at in rows if len(at)))) or [()] * 4
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                      names=["anchor", "piece", "starts", "ends"])
+
 
+def _sort_shards(batches):
+    """Repeated ranges of pieces that arrive in order of their anchors."""
     rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("anchor", "piece", "text"))))
-    open_shards = []
-    for shard, goes_on in _shards(rows):
-        open_shards.append(shard)
-        if not goes_on:
-            yield finish(open_shards)
-            open_shards = []
+    for shard in _shards(rows):
+        _, twice, heads = repeated_starts([r[2] for r in shard])
+        yield _ranges((anchor, piece, np.flatnonzero(twice[head:head + len(text)]))
+                      for (anchor, piece, text), head in zip(shard, heads))
+
+
+def _list_strings(batches):
+    """``anchor, piece, at, string``: the hash of each string of ``LENGTH`` bytes of the pieces."""
+    for batch in batches:
+        hashes = [rolling_hashes(np.frombuffer(t.as_py(), np.uint8), LENGTH).view(np.int64) for t in batch.column("text")]
+        sizes = [len(h) for h in hashes]
+        columns = [np.repeat(batch.column(c).to_numpy(), sizes) for c in ("anchor", "piece")]
+        columns += [np.concatenate([np.zeros(0, np.int64), *x]) for x in (map(np.arange, sizes), hashes)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "piece", "at", "string"])
+
+
+def _join_starts(batches):
+    """Repeated ranges from ``anchor, piece, at``, where ``at`` lists the repeated strings of a piece."""
+    for batch in batches:
+        yield _ranges((anchor, piece, np.sort(np.array(at, np.int64)))
+                      for anchor, piece, at in zip(*(c.to_pylist() for c in batch.columns)))
+
+
+def _crowded_ranges(pieces: DataFrame) -> DataFrame:
+    """Repeated ranges of distinct pieces whose anchors fill more than a shard.
+
+    Equal strings meet by anchor and hash of the string, so an anchor's strings
+    spread over all tasks. Frequent strings are counted before they are
+    shuffled, and the join with the stored counts can be split.
+    """
+    strings = pieces.select("anchor", "piece", "text").mapInArrow(
+        _list_strings, "anchor long, piece long, at long, string long")
+    twice = stored(strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
+                   "repeated-strings")
+    return (strings.join(twice, ["anchor", "string"]).groupBy("anchor", "piece").agg(F.collect_list("at").alias("at"))
+            .mapInArrow(_join_starts, RANGES))
 
 
 def _repeated_bits(anchors: DataFrame) -> np.ndarray:
@@ -261,13 +279,16 @@ def find_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
 
     found = stored(texts.mapInArrow(pieces, "doc long, start long, anchor long, piece long, text binary"), "pieces")
     once = found.groupBy("anchor", "piece").agg(F.min("text").alias("text"), F.count("*").alias("n"))
-    sorted_once = stored(once, "distinct-pieces")
-    ranges = sorted_once.repartition("anchor").sortWithinPartitions("anchor", "piece").select(
-        "anchor", "piece", "text").mapInArrow(
-        _sort_shards, "anchor long, piece long, starts array<long>, ends array<long>")
-    copies = sorted_once.where("n > 1").select(
+    once = stored(once.withColumn("size", F.octet_length("text")), "distinct-pieces")
+    # At most one anchor for each ``SHARD_BYTES`` of text.
+    crowded = F.broadcast(stored(once.groupBy("anchor").agg(F.sum("size").alias("size"))
+                                 .where(F.col("size") > SHARD_BYTES).select("anchor"), "crowded-anchors"))
+    ranges = (once.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "piece")
+              .select("anchor", "piece", "text").mapInArrow(_sort_shards, RANGES)
+              .unionByName(_crowded_ranges(once.join(crowded, "anchor", "left_semi"))))
+    copies = once.where("n > 1").select(
         "anchor", "piece", F.array(F.lit(0).cast("long")).alias("starts"),
-        F.array(F.octet_length("text").cast("long")).alias("ends"))
+        F.array(F.col("size").cast("long")).alias("ends"))
     ranges = stored(ranges.join(copies, ["anchor", "piece"], "left_anti").unionByName(copies), "repeated-ranges")
     moved = lambda c: F.transform(c, lambda x: x + F.col("start"))
     return (found.select("doc", "start", "anchor", "piece").join(ranges, ["anchor", "piece"])

@@ -127,6 +127,26 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard_bytes):
     assert [(r.n_bytes, r.n_removed, bytes(r.kept)) for r in got] == without_repeats(texts)
 
 
+def test_passage_in_many_surroundings_never_fills_a_task(spark, monkeypatch):
+    limit, sort_shards = 3000, repeated_passages._sort_shards
+
+    def bounded(batches):
+        sizes = {}
+        for batch in batches:
+            for anchor, text in zip(batch.column("anchor").to_pylist(), batch.column("text").to_pylist()):
+                sizes[anchor] = sizes.get(anchor, 0) + len(text)
+            assert max(sizes.values(), default=0) <= limit
+            yield from sort_shards([batch])
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", limit)
+    monkeypatch.setattr(repeated_passages, "_sort_shards", bounded)
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(500)
+    texts = [letters(300) + passage + letters(300) for _ in range(60)]
+    got = repeated_passages.remove_repeated(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, bytes(r.kept)) for r in got] == without_repeats(texts)
+
+
 def test_repeated_passages_of_nothing(spark):
     assert repeated_passages.remove_repeated(frame(spark, [])).count() == 0
 
