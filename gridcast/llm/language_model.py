@@ -1,4 +1,4 @@
-"""Katz backoff language model over a corpus: all its bigrams, backing off to single words.
+"""Katz backoff language model over a corpus: all its n-grams, backing off down to single words.
 
     P(v | u) = discounted count of (u, v) / count of u      where v was seen after u
              = weight(u) * P(v)                             elsewhere
@@ -7,7 +7,12 @@ The weight of ``u`` is what Good-Turing discounting takes from the pairs seen,
 divided by what the other words need, so the probabilities of each context sum
 to one. ``P(v)`` is discounted too; what that frees goes to unknown words.
 
-Every word and pair of the training texts is counted and kept, in tables that
+Longer contexts work alike, one order on top of the other: where a context was
+seen, it adds its weight to the value of the order below, and an n-gram that was
+seen adds its gain over that. So the score of a text is a sum of figures looked
+up by n-gram, in one table for each order.
+
+Every word, pair and longer n-gram of the training texts is counted and kept, in tables that
 grow with the corpus. A text first gets the backed-off value of all its tokens;
 each pair that was seen then adds its gain over that value. Tasks hold the
 figures of the most frequent words and pairs, up to a fixed number, and the
@@ -26,12 +31,15 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.common import LOWER, stored, table
 
+ORDER = 3
 KNOWN_WORDS = 400_000
 KNOWN_PAIRS = 2_000_000
 DISCOUNTED = 5  # counts up to this are discounted
 END = np.int64(xxhash.xxh64_intdigest(b" ") >> 1)  # no word contains a space
 # Second halves of keys that stand for a single word, and for the sums of a text.
 WORD, SUMS = -1, -2
+# The key of an n-gram of order k has the second half -k; the last word has the power 0.
+POWERS = 0x9E3779B97F4A7C15
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -94,7 +102,9 @@ class KatzModel:
     """``figures(u, v, n, value)`` has a row for each pair, and one with ``v = WORD`` for each word.
 
     The value of a pair is its gain over backing off. That of a word is log10
-    of its own probability times its weight as a context.
+    of its own probability times its weight as a context. For each order ``k``
+    above 2, rows with ``v = -k`` have the gains of n-grams and the weights of
+    contexts, by their keys in ``u``.
     """
 
     n_tokens: int
@@ -102,6 +112,7 @@ class KatzModel:
     unknown: float
     frequent: Frequent
     figures: DataFrame
+    order: int = 2
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -134,6 +145,63 @@ def pair_counts(texts: DataFrame, hashes) -> DataFrame:
             .repartition("u", "v").groupBy("u", "v").agg(F.sum("n").alias("n")))
 
 
+def _key(tokens: list[np.ndarray]) -> np.ndarray:
+    """Keys of the n-grams whose words stand at the same place of the arrays."""
+    key = np.zeros(len(tokens[0]), np.uint64)
+    for words in tokens:
+        key = key * np.uint64(POWERS) + words.view(np.uint64)
+    return key.view(np.int64)
+
+
+def gram_keys(texts: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of all n-grams inside the texts, with the end before each one as its first word:
+    number of the text, key, key of the context, and key without the first word."""
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
+    number = np.repeat(np.arange(len(texts)), sizes)
+    padded = np.concatenate([np.zeros(0, np.int64), *(x for t in texts for x in (END[None], t))])
+    at = np.flatnonzero(np.arange(len(padded)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= order - 1)
+    words = [padded[at - back] for back in range(order - 1, -1, -1)]
+    return number[at], _key(words), _key(words[:-1]), _key(words[1:])
+
+
+def gram_counts(texts: DataFrame, order: int) -> DataFrame:
+    """``gram, context, lower, n`` for each n-gram of ``texts(text)``, by the keys of ``gram_keys``."""
+    def run(batches):
+        for batch in batches:
+            _, gram, context, lower = gram_keys([token_hashes(t.as_py()) for t in batch.column("text")], order)
+            gram, first, n = np.unique(gram, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram, context[first], lower[first], n)],
+                                             names=["gram", "context", "lower", "n"])
+    return (texts.select("text").mapInArrow(run, "gram long, context long, lower long, n long")
+            .repartition("gram").groupBy("gram", "context", "lower").agg(F.sum("n").alias("n")))
+
+
+def _next_order(texts: DataFrame, order: int, below: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``gram, p`` and the figures of an order, from ``gram, p`` of the order below.
+
+    An n-gram that was seen was also seen without its first word, so the order
+    below has its probability.
+    """
+    counted = stored(gram_counts(texts, order), f"gram-counts-{order}")
+    kept = _discounted(F.col("n"), discounts(_counts_of_counts(counted)))
+    grams = stored(counted.withColumn("kept", kept).join(
+        below.select(F.col("gram").alias("lower"), F.col("p").alias("backed_off")), "lower")
+        .select("gram", "context", "kept", "n", "backed_off"), f"gram-shares-{order}")
+    sums = grams.groupBy("context").agg(F.sum("kept").alias("all_kept"), F.sum("n").alias("total"),
+                                        F.sum("backed_off").alias("seen"))
+    now = F.least("all_kept", F.col("total") - 0.5)
+    contexts = stored(sums.select(
+        "context", (now / F.col("all_kept") / F.col("total")).alias("scale"),
+        F.log10((1 - now / F.col("total")) / (1 - F.col("seen"))).alias("weight")), f"contexts-{order}")
+    p = F.col("kept") * F.col("scale")
+    own = stored(grams.join(contexts, "context").select(
+        "gram", p.alias("p"), (F.log10(p / F.col("backed_off")) - F.col("weight")).alias("gain")), f"grams-{order}")
+    rows = own.select(F.col("gram").alias("u"), F.col("gain").alias("value")).unionByName(
+        contexts.select(F.col("context").alias("u"), F.col("weight").alias("value")))
+    return own.select("gram", "p"), rows.select(
+        "u", F.lit(-order).cast("long").alias("v"), F.lit(0).cast("long").alias("n"), "value")
+
+
 def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
     """The rows above a count that at most ``most`` rows exceed."""
     step = F.floor(F.log2("n") * 8)
@@ -158,8 +226,13 @@ def _with_words(pairs: DataFrame, words: DataFrame, key: str, n_held: int) -> Da
 
 
 def fit_katz(texts: DataFrame, known_words: int = KNOWN_WORDS,
-             known_pairs: int = KNOWN_PAIRS) -> KatzModel:
-    """The model of ``texts(text)``. Without any text, every word is equally unknown."""
+             known_pairs: int = KNOWN_PAIRS, order: int = 2) -> KatzModel:
+    """The model of ``texts(text)`` with n-grams of up to ``order`` words, 2 at least.
+
+    Without any text, every word is equally unknown.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     context = texts.sparkSession.sparkContext
     counted = stored(token_counts(texts), "token-counts")
     n_types, n_tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -204,12 +277,27 @@ def fit_katz(texts: DataFrame, known_words: int = KNOWN_WORDS,
     inside = pairs.where(F.col("u").between(0, n_held - 1) & F.col("v").between(0, n_held - 1))
     often = gains(_most_frequent(inside, known_pairs)).select(
         (F.shiftleft("u", 32) + F.col("v")).alias("pair"), F.col("value").cast("float")).toArrow()
-    order = np.argsort(often.column("pair").to_numpy())
+    ranked = np.argsort(often.column("pair").to_numpy())
     frequent = Frequent(hashes.value, rows.column("n").to_numpy(), rows.column("value").to_numpy(),
-                        often.column("pair").to_numpy()[order], often.column("value").to_numpy()[order])
+                        often.column("pair").to_numpy()[ranked], often.column("value").to_numpy()[ranked])
     figures = gains(pairs).unionByName(own.select(
         F.col("code").alias("u"), F.lit(WORD).cast("long").alias("v"), "n", "value"))
-    return KatzModel(n_tokens, n_types, float(np.log10(unknown / total)), frequent, figures)
+    if order > 2:
+        def keys(batches):
+            for batch in batches:
+                both = [batch.column(c).to_numpy().copy() for c in ("u", "v")]
+                for codes in both:
+                    held = (codes >= 0) & (codes < n_held)
+                    codes[held] = hashes.value[codes[held]]
+                yield pa.RecordBatch.from_arrays([pa.array(_key(both)), batch.column("p")], names=["gram", "p"])
+        scale = words.select("code", (F.col("after") + F.col("weight")).alias("scale"))
+        below = _with_words(pairs, scale, "u", n_held).select(
+            "u", "v", (_discounted(F.col("n"), pair_ratios) * F.pow(F.lit(10.0), "scale")).alias("p")).mapInArrow(
+            keys, "gram long, p double")
+        for k in range(3, order + 1):
+            below, longer = _next_order(texts, k, below)
+            figures = figures.unionByName(longer)
+    return KatzModel(n_tokens, n_types, float(np.log10(unknown / total)), frequent, figures, order)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id") -> DataFrame:
@@ -220,7 +308,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id") -> Da
     texts consist of their end alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
-    everything = model.n_tokens + model.n_types + 1
+    everything, order = model.n_tokens + model.n_types + 1, model.order
 
     def run(batches):
         m = shared.value
@@ -245,13 +333,18 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id") -> Da
             base[held] = np.log10((m.counts[at[held]] + 1) / everything)
             sums = [sizes, *(np.add.reduceat(x, starts) for x in (held.astype(np.int64), base, score))]
 
-            # One row of sums for each text, and one for each word and pair to look up.
+            # One row of sums for each text, and one for each word, pair, n-gram and context to look up.
             row = batch.column("row").to_numpy()
             of_token = np.repeat(row, sizes)
             n_wanted = int((~held).sum() + (~paired).sum())
             rows = np.concatenate([row, of_token[~held], of_token[~paired]])
             u = np.concatenate([row, codes[~held], before[~paired]])
             v = np.concatenate([np.full(len(row), SUMS), np.full((~held).sum(), WORD), codes[~paired]])
+            for k in range(3, order + 1):
+                number, gram, context, _ = gram_keys(texts, k)
+                rows, u = np.concatenate([rows, row[number], row[number]]), np.concatenate([u, gram, context])
+                v = np.concatenate([v, np.full(2 * len(gram), -k)])
+                n_wanted += 2 * len(gram)
             names = ["id", "n_tokens", "n_known", "base_score", "score"]
             own = pa.StructArray.from_arrays([batch.column("id"), *map(pa.array, sums)], names=names)
             yield pa.RecordBatch.from_arrays(
@@ -273,11 +366,11 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id") -> Da
                 (F.col("sums.score") + F.col("value")).alias("score")))
 
 
-def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def document_scores(spark: SparkSession, tables_dir: str, order: int = ORDER) -> DataFrame:
     """Scores of all ``documents`` under a model that a seventh of them never enters."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    model = fit_katz(docs.where(~held_out))
+    model = fit_katz(docs.where(~held_out), order=order)
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

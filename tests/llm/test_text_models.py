@@ -109,6 +109,44 @@ def test_language_model_equals_plain_katz(spark, known):
         assert np.isclose(r.score, sum(conditional(u, v) for u, v in zip([None, *tokens], tokens)), rtol=1e-5)
 
 
+def longer_katz(texts, order, below):
+    """P(v | words before it) of an order, from plain dictionaries and the order below."""
+    tokens = [(None, *t.lower().split(), None) for t in texts]
+    grams = Counter(t[i:i + order] for t in tokens for i in range(len(t) - order + 1))
+    ratios = language_model.discounts(Counter(grams.values()))
+    mass = {g: n * (ratios[n] if n < len(ratios) else 1) for g, n in grams.items()}
+
+    def conditional(history, v):
+        context = history[1 - order:]
+        seen = [g for g in grams if g[:-1] == context]
+        if not seen:
+            return below(history, v)
+        total, kept = sum(grams[g] for g in seen), sum(mass[g] for g in seen)
+        now = min(kept, total - 0.5)
+        if (*context, v) in grams:
+            return np.log10(mass[*context, v] * now / kept / total)
+        return np.log10((1 - now / total) / (1 - sum(10 ** below(history, g[-1]) for g in seen))) + below(history, v)
+    return conditional
+
+
+@pytest.mark.parametrize("order, known", [(3, (0, 0)), (4, (10, 10))])
+def test_language_model_backs_off_step_by_step(spark, order, known):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdef", [9, 5, 3, 2, 1, 1], k=25)) for _ in range(40)] + ["x y z " * 9, "", "a"]
+    schema = "doc_id long, text string"
+    model = language_model.fit_katz(spark.createDataFrame(list(enumerate(texts)), schema), *known, order=order)
+    counts, pair = katz_by_hand(texts)
+    conditional = lambda history, v: pair(history[-1], v)
+    for k in range(3, order + 1):
+        conditional = longer_katz(texts, k, conditional)
+    assert np.isclose(sum(10 ** conditional((None, "a", "b"), v) for v in [*counts, "unknown"]), 1)
+    fresh = [texts[0], "x y z x y a new b a", "z y x", ""]
+    got = language_model.score_texts(spark.createDataFrame(list(enumerate(fresh)), schema), model).orderBy("doc_id").collect()
+    for r, text in zip(got, fresh, strict=True):
+        tokens = (None, *text.split(), None)
+        assert np.isclose(r.score, sum(conditional(tokens[:i], tokens[i]) for i in range(1, len(tokens))), rtol=1e-5)
+
+
 def test_language_model_without_texts(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.fit_katz(none)
