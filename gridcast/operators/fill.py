@@ -1,4 +1,8 @@
-"""Filling of missing cells along each series: quadratic interpolation and carry fills."""
+"""Filling of missing cells along each series: quadratic interpolation and carry fills.
+
+A series without keys is split into buckets that also hold the nearest known
+values around them (see ``buckets``).
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.timefn import hour_position
+from gridcast.operators import buckets
 from gridcast.operators.grid import series_window
 
 
@@ -21,6 +26,9 @@ def fill_forward_backward(df: DataFrame, keys: Sequence[str], ts: str, cols: Seq
     frame). A column with no known value stays null. ``flag_col`` marks rows
     where any of ``cols`` was replaced.
     """
+    if not keys:
+        return buckets.own_rows(fill_forward_backward(buckets.with_known_around(df, ts, cols), [buckets.BUCKET],
+                                                      ts, cols, flag_col))
     w = series_window(keys, ts)
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -36,35 +44,26 @@ def fill_forward_backward(df: DataFrame, keys: Sequence[str], ts: str, cols: Seq
     return df.select(*out)
 
 
-def _lagrange(x: Column, pts: Sequence[tuple[Column, Column]]) -> Column:
-    """Value at ``x`` of the polynomial through ``pts`` (Lagrange form)."""
-    total = None
-    for i, (xi, yi) in enumerate(pts):
-        term = yi
-        for j, (xj, _) in enumerate(pts):
-            if i != j:
-                term = term * (x - xj) / (xi - xj)
-        total = term if total is None else total + term
-    return total
+def _through(points: Sequence[str]) -> str:
+    """SQL for the value at ``_x`` of the polynomial through ``points``, columns with fields x and y."""
+    terms = []
+    for p in points:
+        others = "".join(f" * (_x - {q}.x) / ({p}.x - {q}.x)" for q in points if q != p)
+        terms.append(f"{p}.y{others}")
+    return " + ".join(terms)
 
 
-def quadratic_fill_expr(x: Column, b1: Column, b2: Column, a1: Column, a2: Column) -> Column:
-    """Interpolated value from the nearest known points before (b1, b2) and after (a1, a2).
+def _quadratic_fill(c: str) -> str:
+    """SQL for a value from the known points before (b1, b2) and after (a1, a2) it, nearest first.
 
-    Each point is a ``struct(x, y)`` or null. Two points before and one after
-    give a parabola; one before and two after likewise; one on each side a
-    line. Without a point on both sides the result is null.
+    Two points before and one after give a parabola, and so do one before and
+    two after; one on each side gives a line. Without a point on both sides the
+    result is null.
     """
-    def p(s: Column) -> tuple[Column, Column]:
-        return s["x"], s["y"]
-
-    quad_back = _lagrange(x, [p(b2), p(b1), p(a1)])
-    quad_fwd = _lagrange(x, [p(b1), p(a1), p(a2)])
-    line = _lagrange(x, [p(b1), p(a1)])
-    return (F.when(b1.isNull() | a1.isNull(), F.lit(None).cast("double"))
-            .when(b2.isNotNull(), quad_back)
-            .when(a2.isNotNull(), quad_fwd)
-            .otherwise(line))
+    b1, b2, a1, a2 = (f"`_{name}_{c}`" for name in ("b1", "b2", "a1", "a2"))
+    return (f"CASE WHEN {b1} IS NULL OR {a1} IS NULL THEN NULL"
+            f" WHEN {b2} IS NOT NULL THEN {_through([b2, b1, a1])}"
+            f" WHEN {a2} IS NOT NULL THEN {_through([b1, a1, a2])} ELSE {_through([b1, a1])} END")
 
 
 def interpolate_quadratic(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str],
@@ -76,17 +75,14 @@ def interpolate_quadratic(df: DataFrame, keys: Sequence[str], ts: str, cols: Seq
     The neighbours are found with ``lag``/``lead ... IGNORE NULLS`` over one
     window, so the work is linear in the series length.
     """
+    if not keys:
+        return buckets.own_rows(interpolate_quadratic(buckets.with_known_around(df, ts, cols), [buckets.BUCKET],
+                                                      ts, cols, position))
     w = series_window(keys, ts)
     x = (position if position is not None else hour_position(ts)).cast("double")
-    staged = df.withColumn("_x", x)
-    filled = {}
-    for c in cols:
-        pt = F.when(F.col(c).isNotNull(), F.struct(F.col("_x").alias("x"),
-                                                     F.col(c).alias("y")))
-        staged = staged.withColumn(f"_pt_{c}", pt)
-        nb = {name: F.expr(f"{fn}(_pt_{c}, {k}) IGNORE NULLS").over(w)
-              for name, fn, k in (("b1", "lag", 1), ("b2", "lag", 2),
-                                  ("a1", "lead", 1), ("a2", "lead", 2))}
-        filled[c] = F.coalesce(F.col(c), quadratic_fill_expr(F.col("_x"), nb["b1"], nb["b2"],
-                                                              nb["a1"], nb["a2"]))
-    return staged.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])
+    points = [F.expr(f"CASE WHEN `{c}` IS NOT NULL THEN struct(_x AS x, `{c}` AS y) END AS `_pt_{c}`") for c in cols]
+    near = [F.expr(f"{fn}(`_pt_{c}`, {k}) IGNORE NULLS").over(w).alias(f"_{name}_{c}") for c in cols
+            for name, fn, k in (("b1", "lag", 1), ("b2", "lag", 2), ("a1", "lead", 1), ("a2", "lead", 2))]
+    staged = df.select("*", x.alias("_x")).select("*", *points).select("*", *near)
+    return staged.select(*[F.expr(f"coalesce(`{c}`, {_quadratic_fill(c)}) AS `{c}`") if c in cols else F.col(c)
+                           for c in df.columns])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.timefn import hour_position, hours
+from gridcast.operators import buckets
 
 
 def series_window(keys: Sequence[str], ts: str):
@@ -56,8 +57,12 @@ def complete_grid(df: DataFrame, keys: Sequence[str], ts: str = "datetime",
 
     ``df`` must be unique on ``(*keys, ts)``. Existing rows are kept unchanged;
     added rows carry nulls in every other column and ``flag_col = true``.
-    Running it on its own output adds nothing.
+    Running it on its own output adds nothing. Without keys, ``df`` is one
+    series, and each time bucket sees the row that follows it.
     """
+    if not keys:
+        return buckets.own_rows(complete_grid(buckets.with_known_around(df, ts, [ts], before=0, after=1),
+                                              [buckets.BUCKET], ts, flag_col, step_hours))
     w = series_window(keys, ts)
     step = hours(step_hours)
     nxt = F.lead(ts).over(w)

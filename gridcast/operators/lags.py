@@ -3,7 +3,8 @@
 Lags and labels count rows, so they equal fixed time offsets only on a
 complete, de-duplicated grid (see ``grid.complete_grid`` and
 ``grid.keep_first``). All of them are offset window functions over one
-window specification, which Spark evaluates as a single Window node.
+window specification, which Spark evaluates as a single Window node. A series
+without keys is split into buckets first (see ``buckets``).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.operators import buckets
 from gridcast.operators.grid import series_window
 
 LAG_PREFIX = "target_lag_"
@@ -42,26 +44,33 @@ def add_lags(df: DataFrame, keys: Sequence[str], ts: str, target: str, n_lag: in
     """
     if align not in ("offset", "left"):
         raise ValueError(f"align must be 'offset' or 'left', not {align!r}")
+    if not keys:
+        return buckets.own_rows(add_lags(buckets.with_rows_around(df, ts, n_lag, 0), [buckets.BUCKET], ts,
+                                         target, n_lag, prefix, align))
     w = series_window(keys, ts).rowsBetween(-n_lag, -1)
     staged = df.withColumn("_hist", F.collect_list(F.struct(F.col(target).alias("v"))).over(w))
-    missing = F.lit(n_lag) - F.size("_hist") if align == "offset" else F.lit(0)
-    lag_cols = [F.get(F.col("_hist"), F.lit(i) - missing).getField("v").alias(f"{prefix}{i}")
-                for i in range(n_lag)]
+    missing = f"({n_lag} - size(_hist))" if align == "offset" else "0"
+    lag_cols = [F.expr(f"get(_hist, {i} - {missing}).v AS `{prefix}{i}`") for i in range(n_lag)]
     return staged.select(*df.columns, *lag_cols)
 
 
 def add_horizon_targets(df: DataFrame, keys: Sequence[str], ts: str, target: str,
                         n_forecast: int = 24, prefix: str = LABEL_PREFIX) -> DataFrame:
     """Add ``target_forward_h`` = the value ``h`` rows ahead; h = 0 is the current value."""
+    if not keys:
+        return buckets.own_rows(add_horizon_targets(buckets.with_rows_around(df, ts, 0, n_forecast - 1),
+                                                    [buckets.BUCKET], ts, target, n_forecast, prefix))
     w = series_window(keys, ts).rowsBetween(0, n_forecast - 1)
     staged = df.withColumn("_ahead", F.collect_list(F.struct(F.col(target).alias("v"))).over(w))
-    return staged.select(*df.columns, *[F.get(F.col("_ahead"), h).getField("v").alias(
-        f"{prefix}{h}") for h in range(n_forecast)])
+    return staged.select(*df.columns, *[F.expr(f"get(_ahead, {h}).v AS `{prefix}{h}`")
+                                      for h in range(n_forecast)])
 
 
 def index_by_time(df: DataFrame, keys: Sequence[str], ts: str,
                   out: str = "row_index") -> DataFrame:
     """Number each series' rows from 0 in time order."""
+    if not keys:
+        return buckets.number_rows(df, ts, out)
     return df.withColumn(out, (F.row_number().over(series_window(keys, ts)) - 1).cast("long"))
 
 

@@ -15,48 +15,96 @@ horizon on the driver, and a single projection scores all horizons.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.functions.timefn import ntz
+
 # Groups of the first aggregation level of the Gram matrix sum.
 GRAM_FAN_IN = 64
 
 
-def gram(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, int]:
-    """``Zᵀ Z`` for ``Z = [1, cols]`` over all rows of ``df``, and the row count."""
+def grams(df: DataFrame, cols: Sequence[str], part: Column) -> dict[int, np.ndarray]:
+    """``Zᵀ Z`` for ``Z = [1, cols]`` over the rows of each ``part``, an integer with few values."""
     names = list(cols)
     k = len(names) + 1
 
     def partial(batches):
-        acc = np.zeros((k, k))
+        sums = {}
         for pdf in batches:
             z = np.empty((len(pdf), k))
             z[:, 0] = 1.0
             z[:, 1:] = pdf[names].to_numpy(dtype=np.float64)
             if np.isnan(z).any():
                 raise ValueError("least squares needs complete rows; drop or fill nulls first")
-            acc += z.T @ z
-        yield pd.DataFrame({"g": [acc.ravel()]})
-
-    parts = df.select(*names).mapInPandas(partial, "g array<double>")
-    vec = array_to_vector("g").alias("v")
-    level1 = (parts.select(vec, (F.abs(F.hash(F.monotonically_increasing_id())) % GRAM_FAN_IN)
-                           .alias("_g"))
-              .groupBy("_g").agg(Summarizer.sum(F.col("v")).alias("v")))
-    total = level1.agg(Summarizer.sum(F.col("v")).alias("v")).first()["v"]
-    g = np.asarray(total.toArray()).reshape(k, k)
+            parts = pdf["_part"].to_numpy()
+            for p in np.unique(parts).tolist():
+                rows = z[parts == p]
+                sums[p] = sums.get(p, 0) + rows.T @ rows
+        if sums:
+            yield pd.DataFrame({"part": list(sums), "g": [g.ravel() for g in sums.values()]})
+
+    sums = df.select(*names, part.cast("long").alias("_part")).mapInPandas(partial, "part long, g array<double>")
+    level1 = (sums.select("part", array_to_vector("g").alias("v"),
+                          (F.abs(F.hash(F.monotonically_increasing_id())) % GRAM_FAN_IN).alias("_g"))
+              .groupBy("part", "_g").agg(Summarizer.sum(F.col("v")).alias("v")))
+    return {r["part"]: np.asarray(r["v"].toArray()).reshape(k, k)
+            for r in level1.groupBy("part").agg(Summarizer.sum(F.col("v")).alias("v")).collect()}
+
+
+def gram(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, int]:
+    """``Zᵀ Z`` for ``Z = [1, cols]`` over all rows of ``df``, and the row count."""
+    g = grams(df, cols, F.lit(0)).get(0, np.zeros((len(cols) + 1, len(cols) + 1)))
     return g, int(round(g[0, 0]))
 
 
+@dataclass
+class TimeGrams:
+    """Gram matrices of the stretches of time between ``edges``, which add up to those of longer periods."""
+    edges: list[_dt.datetime]
+    parts: list[np.ndarray]
+
+    @staticmethod
+    def of(df: DataFrame, cols: Sequence[str], ts: str, edges: Iterable[_dt.datetime]) -> "TimeGrams":
+        """One pass over ``df``, whatever the number of periods asked for later."""
+        edges = sorted(set(edges))
+        number = F.lit(0)
+        for edge in edges:
+            number = number + (F.col(ts) >= ntz(edge)).cast("int")
+        found = grams(df, cols, number)
+        return TimeGrams(edges, [found.get(i, np.zeros((len(cols) + 1,) * 2)) for i in range(len(edges) + 1)])
+
+    def between(self, start: _dt.datetime | None = None, end: _dt.datetime | None = None) -> np.ndarray:
+        """The matrix of ``start <= ts < end``; both are edges, or None for no limit."""
+        first = 0 if start is None else self.edges.index(start) + 1
+        last = len(self.edges) + 1 if end is None else self.edges.index(end) + 1
+        return sum(self.parts[first:last], np.zeros_like(self.parts[0]))
+
+
+def standardise_gram(g: np.ndarray, columns: Sequence[int], by: np.ndarray) -> np.ndarray:
+    """The matrix of rows whose ``columns`` are standardised with the mean and deviation in matrix ``by``.
+
+    A deviation of 0 counts as 1.
+    """
+    change = np.eye(len(g))
+    for c in columns:
+        mean = by[0, c] / by[0, 0]
+        variance = by[c, c] / by[0, 0] - mean ** 2
+        scale = np.sqrt(variance) if variance > 1e-12 * max(1.0, mean ** 2) else 1.0
+        change[c, c], change[0, c] = 1 / scale, -mean / scale
+    return change.T @ g @ change
+
+
 def solve_link(g: np.ndarray, inputs: Sequence[int], target: int, ridge: float = 0.0) -> np.ndarray:
     """Least-squares weights over ``[1, inputs]`` for column ``target`` of a Gram matrix.
 
@@ -69,6 +117,8 @@ def solve_link(g: np.ndarray, inputs: Sequence[int], target: int, ridge: float =
     if ridge:
         a[1:, 1:] += ridge * g[0, 0] * np.eye(len(idx) - 1)
     b = g[idx, target]
+    if ridge and g[0, 0]:
+        return np.linalg.solve(a, b)  # the penalty makes the system regular
     return np.linalg.lstsq(a, b, rcond=None)[0]
 
 
@@ -92,9 +142,19 @@ class LinearChain:
             eff.append(e)
         return np.vstack(eff)
 
-    def predict(self, df: DataFrame, prefix: str = "prediction_") -> DataFrame:
-        """Add ``prediction_h`` columns, scored in Arrow batches inside the tasks."""
-        return score_chains(df, [self], [prefix])
+    def predict(self, df: DataFrame, prefix: str = "prediction_", keep: Sequence[str] | None = None) -> DataFrame:
+        """Add ``prediction_h`` columns, scored in Arrow batches inside the tasks.
+
+        With ``keep``, only those columns of ``df`` and the features are read, and only those returned.
+        """
+        return score_chains(df, [self], [prefix], keep)
+
+    def rmse(self, g: np.ndarray) -> float | None:
+        """Error over the rows and horizons of a Gram matrix of ``[1, features, labels]``; None without rows."""
+        if not g[0, 0]:
+            return None
+        errors = np.hstack([-self.effective(), np.eye(len(self.labels))])
+        return float(np.sqrt(max(0.0, np.einsum("hi,ij,hj->", errors, g, errors)) / g[0, 0] / len(self.labels)))
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
@@ -114,11 +174,13 @@ def _prediction_fields(n: int, prefix: str) -> list[T.StructField]:
 
 
 def score_chains(df: DataFrame, chains: Sequence["LinearChain"],
-                 prefixes: Sequence[str]) -> DataFrame:
-    """Append the predictions of several chains over the same features to every row."""
+                 prefixes: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
+    """Append the predictions of several chains over the same features to every row, or to its ``keep`` columns."""
     feats = chains[0].features
+    keep = list(df.columns if keep is None else keep)
+    df = df.select(*keep, *[f for f in feats if f not in keep])
     eff = [c.effective() for c in chains]
-    out_schema = T.StructType(df.schema.fields + [
+    out_schema = T.StructType(df.schema.fields[:len(keep)] + [
         f for c, p in zip(chains, prefixes) for f in _prediction_fields(len(c.labels), p)])
 
     def score(batches):
@@ -126,11 +188,10 @@ def score_chains(df: DataFrame, chains: Sequence["LinearChain"],
             x = np.empty((len(pdf), len(feats) + 1))
             x[:, 0] = 1.0
             x[:, 1:] = pdf[feats].to_numpy(dtype=np.float64)
+            predictions = []
             for e, c, p in zip(eff, chains, prefixes):
-                pred = x @ e.T
-                for h in range(len(c.labels)):
-                    pdf[f"{p}{h}"] = pred[:, h]
-            yield pdf
+                predictions.append(pd.DataFrame(x @ e.T, pdf.index, [f"{p}{h}" for h in range(len(c.labels))]))
+            yield pd.concat([pdf[keep], *predictions], axis=1)
 
     return df.mapInPandas(score, out_schema)
 

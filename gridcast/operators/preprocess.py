@@ -39,7 +39,7 @@ class Preprocessor:
     def fit(self, train: DataFrame) -> "PreprocessorModel":
         aggs = []
         for c in self.numeric:
-            aggs += [F.avg(c).alias(f"m__{c}"), F.stddev_pop(c).alias(f"s__{c}")]
+            aggs += [F.expr(f"avg(`{c}`) AS `m__{c}`"), F.expr(f"stddev_pop(`{c}`) AS `s__{c}`")]
         for c in self.categorical:
             aggs += [F.mode(F.col(c), True).alias(f"o__{c}"),
                      F.sort_array(F.collect_set(F.col(c))).alias(f"k__{c}")]
@@ -82,7 +82,8 @@ class PreprocessorModel:
         exprs = []
         for c, role, mean, _sd, scale, _mode, _cats in self.stats:
             if role == "numeric":
-                exprs.append(((F.col(c) - F.lit(mean)) / F.lit(scale)).alias(f"numeric__{c}"))
+                known = "NULL" if mean is None else f"'{mean!r}'"
+                exprs.append(F.expr(f"(`{c}` - double({known})) / double('{scale!r}') AS `numeric__{c}`"))
         for c, role, _m, _s, _sc, mode, cats in self.stats:
             if role == "categorical":
                 filled = F.coalesce(F.col(c).cast("long"), F.lit(mode).cast("long"))

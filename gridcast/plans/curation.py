@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from gridcast.sources import readings as rd
 from gridcast.sources.tables import read_table
 
 COVARIATE_COLUMNS = ["ntc_a", "ntc_b", "ntc_c", "solar", "wind", "hydro"]
-CURATED_COLUMNS = ["meter_id", "datetime", "active_losses", *COVARIATE_COLUMNS]
+VALUE_COLUMNS = ["active_losses", *COVARIATE_COLUMNS]
+KEYS = ["meter_id"]
+CURATED_COLUMNS = [*KEYS, "datetime", *VALUE_COLUMNS]
 RENEWABLE_SUFFIX = "_mw"
 
 
@@ -77,39 +81,44 @@ def energy_with_week_lags(hourly: DataFrame) -> DataFrame:
 
 
 def joined_with_covariates(spark: SparkSession, tables_dir: str, hourly: DataFrame,
-                           dedupe: bool = True) -> DataFrame:
-    """Hourly meter energy left-joined with transfer capacity and renewables on the hour."""
+                           dedupe: bool = True, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Hourly energy left-joined with transfer capacity and renewables on the hour."""
     if dedupe:
         covs = [transfer_capacity_first(spark, tables_dir), renewables_first(spark, tables_dir)]
     else:
         covs = [read_table(spark, tables_dir, "transfer_capacity"),
                 renewables_normalized(spark, tables_dir)]
-    return joins.align_series(hourly.select("meter_id", "datetime", "active_losses"), covs,
-                              ["datetime"]).select(*CURATED_COLUMNS)
+    return joins.align_series(hourly.select(*keys, "datetime", "active_losses"), covs,
+                              ["datetime"]).select(*keys, "datetime", *VALUE_COLUMNS)
 
 
 def grid_before_fill(spark: SparkSession, tables_dir: str,
-                     hourly: DataFrame | None = None) -> DataFrame:
-    """Joined, de-duplicated table on a complete grid; added hours all null."""
+                     hourly: DataFrame | None = None, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Joined, de-duplicated table on a complete grid; added hours all null.
+
+    Without ``keys``, ``hourly`` is one series.
+    """
     hourly = meter_hours(spark, tables_dir) if hourly is None else hourly
-    joined = joined_with_covariates(spark, tables_dir, hourly)
-    return grid.complete_grid(joined, ["meter_id"], "datetime", "_added")
+    joined = joined_with_covariates(spark, tables_dir, hourly, keys=keys)
+    return grid.complete_grid(joined, keys, "datetime", "_added")
 
 
-def curate_grid(completed: DataFrame, interpolate: bool = True) -> DataFrame:
+def curate_grid(completed: DataFrame, interpolate: bool = True, keys: Sequence[str] = KEYS) -> DataFrame:
     """Interpolate (series with an added hour only) and carry-fill a completed grid."""
-    values = ["active_losses", *COVARIATE_COLUMNS]
-    out = _interpolate_where_added(completed, values) if interpolate else completed
-    filled = fill.fill_forward_backward(out, ["meter_id"], "datetime", values)
-    return filled.select(*CURATED_COLUMNS)
+    out = _interpolate_where_added(completed, VALUE_COLUMNS, keys) if interpolate else completed
+    filled = fill.fill_forward_backward(out, keys, "datetime", VALUE_COLUMNS)
+    return filled.select(*keys, "datetime", *VALUE_COLUMNS)
 
 
-def _interpolate_where_added(completed: DataFrame, values: list[str]) -> DataFrame:
-    any_added = F.max(F.col("_added").cast("int")).over(Window.partitionBy("meter_id")) == 1
+def _interpolate_where_added(completed: DataFrame, values: list[str], keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        added = completed.where("_added").head(1)
+        return fill.interpolate_quadratic(completed, keys, "datetime", values) if added else completed
+    any_added = F.max(F.col("_added").cast("int")).over(Window.partitionBy(*keys)) == 1
     staged = completed.select("*", any_added.alias("_any_added"),
                               *[F.col(c).alias(f"_orig_{c}") for c in values])
-    interp = fill.interpolate_quadratic(staged, ["meter_id"], "datetime", values)
-    return interp.select("meter_id", "datetime", *[
+    interp = fill.interpolate_quadratic(staged, keys, "datetime", values)
+    return interp.select(*keys, "datetime", *[
         F.when(F.col("_any_added"), F.col(c)).otherwise(F.col(f"_orig_{c}")).alias(c)
         for c in values])
 

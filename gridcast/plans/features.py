@@ -39,27 +39,30 @@ LABELS = lags.label_names(N_FORECAST)
 NUMERIC = [*curation.COVARIATE_COLUMNS, *LAGS]
 
 
-def add_features(curated: DataFrame, holidays: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def add_features(curated: DataFrame, holidays: DataFrame, extra: Sequence[str] = (),
+                 keys: Sequence[str] = KEYS) -> DataFrame:
     """Calendar flags, holiday flag, cyclical encodings and lags on a curated table.
 
     Training and scoring both build their features here. ``extra`` columns pass through.
+    Without ``keys``, ``curated`` is one series.
     """
     dates = joins.national_holiday_dates(holidays)
-    flagged = joins.flag_holidays(curated.select(*curation.CURATED_COLUMNS, *extra), dates)
+    columns = [*keys, TS, *curation.VALUE_COLUMNS]
+    flagged = joins.flag_holidays(curated.select(*columns, *extra), dates)
     parts = calendar_parts(TS)
     cyc = []
     for name, period in CYCLE_PERIODS.items():
         s, c = cyclical(parts[name], period)
         cyc += [s.alias(f"{name}_sin"), c.alias(f"{name}_cos")]
-    calendar = flagged.select(*curation.CURATED_COLUMNS, parts["weekend"].alias("weekend"),
+    calendar = flagged.select(*columns, parts["weekend"].alias("weekend"),
                               parts["work_hour"].alias("work_hour"), parts["year"].alias("year"),
                               "holiday_name", *cyc, *extra)
-    return lags.add_lags(calendar, KEYS, TS, TARGET, N_LAG)
+    return lags.add_lags(calendar, keys, TS, TARGET, N_LAG)
 
 
-def add_labels(features: DataFrame) -> DataFrame:
+def add_labels(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Horizon labels 0…23 and only complete rows."""
-    return lags.drop_incomplete(lags.add_horizon_targets(features, KEYS, TS, TARGET, N_FORECAST))
+    return lags.drop_incomplete(lags.add_horizon_targets(features, keys, TS, TARGET, N_FORECAST))
 
 
 def feature_table(spark: SparkSession, tables_dir: str, curated: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,9 @@ few passes. A boosted-tree regressor is available for single horizons.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +29,8 @@ from gridcast.functions.timefn import hours, ntz
 from gridcast.operators import metrics as mt
 from gridcast.operators import splits
 from gridcast.operators.chain import BoostedLearner, prediction_names
-from gridcast.operators.least_squares import (LinearChain, chain_error_sums, chain_from_gram,
-                                              gram)
+from gridcast.operators.least_squares import (LinearChain, TimeGrams, chain_error_sums, chain_from_gram,
+                                              gram, standardise_gram)
 from gridcast.operators.preprocess import PreprocessorModel
 from gridcast.plans import curation
 from gridcast.plans import features as fe
@@ -68,18 +70,28 @@ def prepare(spark: SparkSession, tables_dir: str, work: str | None = None,
             embargo_hours: int = 0) -> Prepared:
     """Build, write and re-read the supervised table and the model input."""
     use_wide_plan_settings(spark)
-    work = work or new_work_dir(spark, "forecast")
-    fe.train_test(fe.supervised_table(spark, tables_dir), embargo_hours) \
-        .write.mode("overwrite").parquet(f"{work}/supervised")
+    return prepare_rows(fe.supervised_table(spark, tables_dir), work or new_work_dir(spark, "forecast"), embargo_hours)
+
+
+def prepare_rows(supervised: DataFrame, work: str, embargo_hours: int = 0, keys: Sequence[str] = KEYS) -> Prepared:
+    """The same for any supervised table; without ``keys`` its rows are one series."""
+    spark = supervised.sparkSession
+    fe.train_test(supervised, embargo_hours).write.mode("overwrite").parquet(f"{work}/supervised")
     sup = spark.read.parquet(f"{work}/supervised")
     pre = fe.fit_preprocessor(sup.where("split = 'train'"))
-    pre.transform(sup, keep=[*KEYS, TS, "split", *LABELS]) \
+    pre.transform(sup, keep=[*keys, TS, "split", *LABELS]) \
         .write.mode("overwrite").parquet(f"{work}/model_input")
     return Prepared(work, sup, pre, spark.read.parquet(f"{work}/model_input"))
 
 
-def long_predictions(scored: DataFrame, target_time: bool = False) -> DataFrame:
-    return mt.flatten_horizons(scored, KEYS, TS, LABELS, PREDICTIONS, target_time)
+def long_predictions(scored: DataFrame, target_time: bool = False, keys: Sequence[str] = KEYS) -> DataFrame:
+    return mt.flatten_horizons(scored, keys, TS, LABELS, PREDICTIONS, target_time)
+
+
+def test_forecasts(p: Prepared, chain: LinearChain, target_time: bool = False,
+                   keys: Sequence[str] = KEYS) -> DataFrame:
+    """One row per test row and horizon with the actual value and the chain's forecast."""
+    return long_predictions(chain.predict(p.test(), keep=[*keys, TS, *LABELS]), target_time, keys)
 
 
 # ---------------------------------------------------------------- single models and chains
@@ -119,7 +131,7 @@ def fit_regressor_chain(spark: SparkSession, tables_dir: str, ridge: float = 0.0
 def predict_regressor_chain(spark: SparkSession, tables_dir: str, ridge: float = 0.0) -> DataFrame:
     """Test-row forecasts of a fitted chain, each link fed the earlier predictions."""
     p, chain = _fitted_chain(spark, tables_dir, ridge)
-    return long_predictions(chain.predict(p.test())).select(*KEYS, TS, "horizon", "actual", "prediction")
+    return test_forecasts(p, chain)
 
 
 def save_load_chain_model(spark: SparkSession, tables_dir: str, ridge: float = 0.0) -> DataFrame:
@@ -146,8 +158,7 @@ def linear_chain_one_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares chain on the scaled previous-hour value; test-row forecasts."""
     p = prepare(spark, tables_dir)
     chain = fit_linear_chain_pooled(p.train(), [ONE_FEATURE])
-    scored = chain.predict(p.test())
-    return long_predictions(scored).select(*KEYS, TS, "horizon", "actual", "prediction")
+    return test_forecasts(p, chain)
 
 
 def fit_linear_chain_pooled(train: DataFrame, feats: list[str], ridge: float = 0.0) -> LinearChain:
@@ -220,35 +231,37 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-validation and tuning
 
-def fold_tables(p: Prepared) -> list[tuple[int, DataFrame, DataFrame]]:
-    train = p.train()
-    cuts = splits.fold_cut_points(train, TS, fe.N_SPLITS)
-    out = []
-    for f, first_val, first_after in cuts:
-        t = F.col(TS)
-        fit_rows = train.where(t < ntz(first_val))
-        val = train.where(t >= ntz(first_val))
-        if first_after is not None:
-            val = val.where(t < ntz(first_after))
-        out.append((f, fit_rows, val))
-    return out
+def fold_edges(cuts: list[tuple]) -> list:
+    return [t for _, *stamps in cuts for t in stamps if t is not None]
 
 
-def linear_fold_scores(p: Prepared, ridges: list[float]) -> list[list[tuple]]:
-    """Per ridge penalty, per fold ``(rmse, mae, r2, mape)`` of a least-squares chain.
+def linear_fold_scores(p: Prepared, ridges: list[float]) -> tuple[list[list[tuple]], TimeGrams]:
+    """Per ridge penalty, per fold ``(fold, rmse, mae, r2, mape)`` of a least-squares chain, and the Gram matrices.
 
-    One Gram pass per fold serves every penalty; one metrics pass per fold
-    scores all penalties at once.
+    One pass over the training rows fits all folds and penalties, since each fold's
+    matrix is the sum of those before it. Each validation row is scored once for all
+    penalties.
     """
-    scores = [[] for _ in ridges]
-    for f, fit_rows, val in fold_tables(p):
-        g, _ = gram(fit_rows, [*p.features, *LABELS])
+    train, scores = p.train(), [[] for _ in ridges]
+    cuts = splits.fold_cut_points(train, TS, fe.N_SPLITS)
+    sums = TimeGrams.of(train, [*p.features, *LABELS], TS, fold_edges(cuts))
+    for f, first_val, first_after in cuts:
+        g = sums.between(end=first_val)
         chains = [chain_from_gram(g, p.features, LABELS, r) for r in ridges]
+        val = train.where(F.col(TS) >= ntz(first_val))
+        if first_after is not None:
+            val = val.where(F.col(TS) < ntz(first_after))
         by_chain = {r["chain"]: (r["rmse"], r["mae"], r["r2"], r["mape"])
                     for r in chain_error_sums(val, chains).collect()}
         for i in range(len(ridges)):
             scores[i].append((f, *by_chain[i]))
-    return scores
+    return scores, sums
+
+
+def best_trial(mean_errors: Sequence[float]) -> int:
+    """Place of the lowest error; failed trials, which have none, come last, and ties go to the first."""
+    return min(range(len(mean_errors)), key=lambda i: (not np.isfinite(mean_errors[i]),
+                                                       mean_errors[i] if np.isfinite(mean_errors[i]) else 0.0))
 
 
 def cv_frame(spark: SparkSession, fold_scores: list[tuple]) -> DataFrame:
@@ -260,7 +273,35 @@ def cv_frame(spark: SparkSession, fold_scores: list[tuple]) -> DataFrame:
 def cross_validate_chain(spark: SparkSession, tables_dir: str, ridge: float = 0.0) -> DataFrame:
     """Fold metrics of one least-squares chain setting and their plain mean (fold null)."""
     p = prepare(spark, tables_dir)
-    return cv_frame(spark, linear_fold_scores(p, [ridge])[0])
+    return cv_frame(spark, linear_fold_scores(p, [ridge])[0][0])
+
+
+def leak_free_validation(spark: SparkSession, tables_dir: str, penalty: float = 0.01) -> DataFrame:
+    """Fold errors of the chain in the usual way and without what leaks from validation into training.
+
+    The leak-free fit leaves out the rows whose labels reach into the validation
+    period, and standardises with the remaining rows alone. Both fits and both
+    scores follow from the Gram matrices of a single pass. A category that the
+    remaining rows lack has an indicator of zeros there, so its weight is 0.
+    """
+    p = prepare(spark, tables_dir)
+    cuts = splits.fold_cut_points(p.train(), TS, fe.N_SPLITS)
+    reach = dt.timedelta(hours=fe.N_FORECAST - 1)
+    sums = TimeGrams.of(p.train(), [*p.features, *LABELS], TS,
+                        [*fold_edges(cuts), *(first_val - reach for _, first_val, _ in cuts)])
+    numeric = [i for i, f in enumerate(p.features, 1) if f.startswith("numeric__")]
+    rows = []
+    for f, first_val, first_after in cuts:
+        usual, clean = sums.between(end=first_val), sums.between(end=first_val - reach)
+        val = sums.between(first_val, first_after)
+        rmse = chain_from_gram(usual, p.features, LABELS, penalty).rmse(val)
+        rmse_clean = None
+        if clean[0, 0]:
+            chain = chain_from_gram(standardise_gram(clean, numeric, clean), p.features, LABELS, penalty)
+            rmse_clean = chain.rmse(standardise_gram(val, numeric, clean))
+        rows.append((f, *(int(round(g[0, 0])) for g in (usual, clean, val)), rmse, rmse_clean))
+    return spark.createDataFrame(rows, "fold int, n_train long, n_train_clean long, n_validate long, "
+                                       "rmse double, rmse_clean double")
 
 
 def tune_ridge(spark: SparkSession, tables_dir: str, n_trials: int = N_TRIALS, seed: int = SEED,
@@ -272,10 +313,10 @@ def tune_ridge(spark: SparkSession, tables_dir: str, n_trials: int = N_TRIALS, s
     """
     penalties = draw_ridges(n_trials, seed, space)
     rows = []
-    for i, (penalty, folds) in enumerate(zip(penalties, linear_fold_scores(prepare(spark, tables_dir), penalties))):
+    for i, (penalty, folds) in enumerate(zip(penalties, linear_fold_scores(prepare(spark, tables_dir), penalties)[0])):
         means = [float(np.mean([s[k] for s in folds])) for k in range(1, 5)]
         rows.append((i, penalty, *(means if np.isfinite(means).all() else [None] * 4)))
-    best = min(rows, key=lambda r: (r[2] is None, r[2] or 0.0, r[0]))[0] if rows else None
+    best = best_trial([np.nan if r[2] is None else r[2] for r in rows]) if rows else None
     return spark.createDataFrame([(*r, r[0] == best) for r in rows],
                                  "trial_id int, penalty double, mean_rmse double, mean_mae double, "
                                  "mean_r2 double, mean_mape double, best boolean")
@@ -305,7 +346,7 @@ def train_forecaster(spark: SparkSession, tables_dir: str, model_dir: str | None
     p = prepare(spark, tables_dir)
     model_dir = model_dir or f"{p.work}/model"
     ridges = draw_ridges(n_trials, seed)
-    fold_scores = linear_fold_scores(p, ridges)
+    fold_scores, sums = linear_fold_scores(p, ridges)
     trial_rows = []
     for i, (r, folds) in enumerate(zip(ridges, fold_scores)):
         for f, *m in folds:
@@ -313,12 +354,11 @@ def train_forecaster(spark: SparkSession, tables_dir: str, model_dir: str | None
     trials = spark.createDataFrame(trial_rows, "trial_id int, ridge double, fold int, rmse double, "
                                                "mae double, r2 double, mape double")
     trials.write.mode("overwrite").parquet(f"{model_dir}/trials")
-    means = [float(np.mean([s[1] for s in folds])) for folds in fold_scores]
-    best = int(np.argmin(means))
-    chain = fit_linear_chain_pooled(p.train(), p.features, ridges[best])
+    best = best_trial([float(np.mean([s[1] for s in folds])) for folds in fold_scores])
+    chain = chain_from_gram(sums.between(), p.features, LABELS, ridges[best])
     p.preprocessor.save(f"{model_dir}/preprocessor")
     chain.save(f"{model_dir}/chain")
-    mt.forecast_metrics(long_predictions(chain.predict(p.test()))).write.mode("overwrite").parquet(
+    mt.forecast_metrics(test_forecasts(p, chain)).write.mode("overwrite").parquet(
         f"{model_dir}/metrics")
     return Trained(p, chain, model_dir, spark.read.parquet(f"{model_dir}/metrics"),
                    spark.read.parquet(f"{model_dir}/trials"))
@@ -427,9 +467,14 @@ def rolling_origin_backtest(spark: SparkSession, tables_dir: str, year: int = 20
         model_dir = train_forecaster(spark, tables_dir).model_dir
     pre = PreprocessorModel.load(spark, f"{model_dir}/preprocessor")
     chain = LinearChain.load(spark, f"{model_dir}/chain")
-    causal = _forward_fill(curation.grid_before_fill(spark, tables_dir))
+    path = f"{new_work_dir(spark, 'backtest')}/completed"
+    curation.grid_before_fill(spark, tables_dir).write.mode("overwrite").parquet(path)
+    completed = spark.read.parquet(path)
+    causal = _forward_fill(completed)
     feats = fe.add_features(causal, read_table(spark, tables_dir, "holidays"))
-    at_midnight = feats.where((F.year(TS) == year) & (F.hour(TS) == 0))
+    read_days = completed.where(~F.col("_added")).select(*KEYS, F.date_trunc("day", TS).cast("timestamp_ntz").alias(
+        TS)).distinct()
+    at_midnight = feats.where((F.year(TS) == year) & (F.hour(TS) == 0)).join(read_days, [*KEYS, TS], "left_semi")
     covs = curation.joined_with_covariates(
         spark, tables_dir, at_midnight.select(*KEYS, TS, F.lit(None).cast("double").alias(
             fe.TARGET)))
@@ -439,7 +484,7 @@ def rolling_origin_backtest(spark: SparkSession, tables_dir: str, year: int = 20
         {c: F.coalesce(F.col(f"_{c}"), F.col(c)) for c in curation.COVARIATE_COLUMNS})
     forecasts = score_origins(rows.select(*curation.CURATED_COLUMNS, *[
         c for c in feats.columns if c not in curation.CURATED_COLUMNS]), pre, chain)
-    actual = curation.curated_series(spark, tables_dir).select(
+    actual = curation.curate_grid(completed).select(
         *KEYS, F.col(TS).alias("target_time"), F.col(fe.TARGET).alias("actual"))
     return forecasts.join(actual, [*KEYS, "target_time"], "left").select(
         *KEYS, "origin", "horizon", "target_time", "prediction", "actual")
