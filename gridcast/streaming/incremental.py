@@ -2,34 +2,45 @@
 
 State lives in a folder on shared storage with three parts:
 
-``lines/_batch=N``
-    the first arrival of every file line first seen in batch N, with its
-    parsed MWh and quarantine reason (null for clean lines);
-``hourly/v=N``
-    the hourly energy table after batch N (a new version per batch);
+``lines/_batch=N/_part=K``
+    the file lines that batch N brought, each with its parsed MWh and quarantine
+    reason (null for clean lines), by a hash of the source file;
+``hourly/v=N/_month=M``
+    the hourly energy of the months that batch N changed;
 ``commits``
-    a table with a row for each complete batch, added last, and the latest
-    arrival time that the batch covered.
+    a table with a row for each complete batch, added last: the months it
+    changed and the latest arrival time that it covered.
 
 A batch is applied at most once: an already committed batch is skipped, and
 an uncommitted one (a stop inside it) is redone from scratch, overwriting
-its own partial outputs. Lines are de-duplicated against the lines of the
-committed batches, so a repeat arriving later changes nothing, and hourly
-sums are merged by key (updated or inserted, never deleted).
+its own partial outputs. Of a line that arrives more than once, the copy with the
+earliest arrival counts, in whatever order the copies come. A later copy changes
+nothing; an earlier one replaces the line, and its hours are summed anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast.functions.timefn import interval_hour, ntz
 from gridcast.sources import readings as rd
+from gridcast.sources.tables import SCHEMAS
 
-COMMITS = "batch_id long, upto timestamp_ntz"
+COMMITS = "batch_id long, upto timestamp_ntz, months array<int>"
 HOURLY_KEY = ["meter_id", "datetime"]
+N_PARTS = 64
+HOURLY = ("meter_id long, datetime timestamp_ntz, active_losses double, n_readings long, last_received timestamp_ntz, "
+          "v long, _month int")
+LINES = T.StructType([SCHEMAS["meter_readings"][c] for c in rd.RAW_COLUMNS] + [
+    T.StructField("mwh", T.DoubleType()), T.StructField("reason", T.StringType()),
+    T.StructField("replaces", T.TimestampNTZType()), T.StructField("_batch", T.LongType()),
+    T.StructField("_part", T.IntegerType())])
 
 
 def arrival_batches(readings: DataFrame, months_per_batch: int = 3) -> DataFrame:
@@ -38,19 +49,32 @@ def arrival_batches(readings: DataFrame, months_per_batch: int = 3) -> DataFrame
     return readings.withColumn("_arrival_batch", F.floor(months / months_per_batch).cast("long"))
 
 
+def _month() -> Column:
+    return (F.year("datetime") * 12 + F.month("datetime") - 1).cast("int")
+
+
+def _hourly_sums(lines: DataFrame) -> DataFrame:
+    return (lines.where("reason IS NULL").groupBy("meter_id", interval_hour(F.col("zeitstempel")).alias("datetime"))
+            .agg(F.sum(F.coalesce(F.col("mwh"), F.lit(0.0))).alias("active_losses"),
+                 F.count(F.lit(1)).alias("n_readings"), F.max("received_at").alias("last_received")))
+
+
 class IncrementalIngest:
     """Apply reading batches to the state folder ``state_dir``."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state = state_dir
-        # Appending nothing creates the table on the first run and leaves it alone later.
+        # Appending nothing creates the tables on the first run and leaves them alone later.
         spark.createDataFrame([], COMMITS).write.mode("append").parquet(f"{state_dir}/commits")
+        spark.createDataFrame([], LINES).write.mode("append").partitionBy("_batch", "_part").parquet(f"{state_dir}/lines")
+        spark.createDataFrame([], HOURLY).write.mode("append").partitionBy("v", "_month").parquet(f"{state_dir}/hourly")
 
     # ---------------------------------------------------------------- commits
 
     def _commits(self) -> list:
-        return self.spark.read.schema(COMMITS).parquet(f"{self.state}/commits").collect()
+        rows = self.spark.read.schema(COMMITS).parquet(f"{self.state}/commits").collect()
+        return sorted(rows, key=lambda r: r.batch_id)
 
     def committed(self) -> list[int]:
         return sorted({r.batch_id for r in self._commits()})
@@ -59,19 +83,24 @@ class IncrementalIngest:
         """The latest arrival time that committed batches cover."""
         return max((r.upto for r in self._commits() if r.upto), default=None)
 
-    def _commit(self, batch_id: int, upto: dt.datetime | None) -> None:
-        (self.spark.createDataFrame([(batch_id, upto)], COMMITS).coalesce(1)
+    def _commit(self, batch_id: int, upto: dt.datetime | None, months: Sequence[int]) -> None:
+        (self.spark.createDataFrame([(batch_id, upto, list(months))], COMMITS).coalesce(1)
          .write.mode("append").parquet(f"{self.state}/commits"))
 
     # ---------------------------------------------------------------- readers
 
+    def _lines(self, batches: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
+        """The copy that counts of each line in ``batches``, from some ``parts`` only if given."""
+        rows = self.spark.read.schema(LINES).parquet(f"{self.state}/lines").where(F.col("_batch").isin(list(batches)))
+        if parts is not None:
+            rows = rows.where(F.col("_part").isin(list(parts)))
+        replaced = rows.where("replaces IS NOT NULL").select(*rd.LINE_KEY, F.col("replaces").alias("received_at"))
+        return rows.drop("_batch", "_part", "replaces").join(replaced, [*rd.LINE_KEY, "received_at"], "left_anti").select(
+            *rd.RAW_COLUMNS, "mwh", "reason")
+
     def lines(self) -> DataFrame:
         """First arrivals of all lines of committed batches (clean and quarantined)."""
-        done = self.committed()
-        if not done:
-            return None
-        return (self.spark.read.parquet(f"{self.state}/lines")
-                .where(F.col("_batch").isin(done)).drop("_batch"))
+        return self._lines(self.committed())
 
     def clean(self) -> DataFrame:
         return rd.split_clean(self.lines())[0]
@@ -79,9 +108,14 @@ class IncrementalIngest:
     def quarantine(self) -> DataFrame:
         return rd.split_clean(self.lines())[1]
 
-    def hourly(self) -> DataFrame:
-        done = self.committed()
-        return self.spark.read.parquet(f"{self.state}/hourly/v={done[-1]}")
+    def hourly(self, months: Sequence[int] | None = None) -> DataFrame:
+        """The hourly table after the last committed batch, of some ``months`` only if given."""
+        latest = {month: r.batch_id for r in self._commits() for month in r.months}
+        current = F.lit(False)
+        for batch in sorted(set(latest.values())):
+            own = [m for m, b in latest.items() if b == batch and (months is None or m in months)]
+            current = current | ((F.col("v") == batch) & F.col("_month").isin(own))
+        return self.spark.read.schema(HOURLY).parquet(f"{self.state}/hourly").where(current).drop("v", "_month")
 
     # ---------------------------------------------------------------- apply
 
@@ -91,45 +125,50 @@ class IncrementalIngest:
 
         ``upto`` is recorded as the latest arrival time that the batch covers.
         ``stop_before_commit`` writes the outputs but not the marker, the
-        state a stop inside the batch leaves behind.
+        state a stop inside the batch leaves behind. Only lines of the same parts
+        and hours of the same months are read.
         """
         done = self.committed()
         if batch_id in done:
             return False
         if done and batch_id < done[-1]:
             raise ValueError(f"batch {batch_id} arrives after committed batch {done[-1]}")
-        first = rd.first_arrivals(batch.select(*rd.RAW_COLUMNS))
-        seen = self.lines()
-        if seen is not None:
-            first = first.join(seen.select(*rd.LINE_KEY), rd.LINE_KEY, "left_anti")
-        classified = rd.classify(first)
-        lines_path = f"{self.state}/lines/_batch={batch_id}"
-        classified.write.mode("overwrite").parquet(lines_path)
-        new_lines = self.spark.read.parquet(lines_path)
-        self._merge_hourly(rd.split_clean(new_lines)[0], batch_id, done)
+        part = F.pmod(F.xxhash64("source_file"), F.lit(N_PARTS)).cast("int")
+        first = rd.classify(rd.first_arrivals(batch.select(*rd.RAW_COLUMNS))).withColumn("_part", part)
+        parts = [r[0] for r in batch.select(part).distinct().collect()]
+        seen = self._lines(done, parts).select(*rd.LINE_KEY, F.col("received_at").alias("replaces"))
+        path = f"{self.state}/lines/_batch={batch_id}"
+        (first.join(seen, rd.LINE_KEY, "left").where("replaces IS NULL OR received_at < replaces")
+         .repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(path))
+        months = self._merge_hourly(self.spark.read.schema(LINES).parquet(path), batch_id, done, parts)
         if not stop_before_commit:
-            self._commit(batch_id, upto)
+            self._commit(batch_id, upto, months)
         return True
 
-    def _merge_hourly(self, clean: DataFrame, batch_id: int, done: list[int]) -> None:
-        delta = (clean.groupBy("meter_id", interval_hour(F.col("zeitstempel")).alias("datetime"))
-                 .agg(F.sum(F.coalesce(F.col("mwh"), F.lit(0.0))).alias("d_mwh"),
-                      F.count(F.lit(1)).alias("d_n"), F.max("received_at").alias("d_last")))
-        path = f"{self.state}/hourly/v={batch_id}"
-        if done:
-            old = self.spark.read.parquet(f"{self.state}/hourly/v={done[-1]}")
-            merged = old.join(delta, HOURLY_KEY, "full").select(
-                *HOURLY_KEY,
-                (F.coalesce("active_losses", F.lit(0.0)) + F.coalesce("d_mwh", F.lit(0.0)))
-                .alias("active_losses"),
-                (F.coalesce("n_readings", F.lit(0)) + F.coalesce("d_n", F.lit(0)))
-                .cast("long").alias("n_readings"),
-                F.greatest("last_received", "d_last").alias("last_received"))
-        else:
-            merged = delta.select(*HOURLY_KEY, F.col("d_mwh").alias("active_losses"),
-                                  F.col("d_n").cast("long").alias("n_readings"),
-                                  F.col("d_last").alias("last_received"))
-        merged.write.mode("overwrite").parquet(path)
+    def _merge_hourly(self, brought: DataFrame, batch_id: int, done: list[int], parts: list[int]) -> list[int]:
+        """Write the months that a batch changes, and return them."""
+        tables = [_hourly_sums(brought.where("replaces IS NULL"))]
+        summed_anew = None
+        if brought.where("replaces IS NOT NULL").head(1):
+            hour = interval_hour(F.col("zeitstempel")).alias("datetime")
+            replacing = brought.where("replaces IS NOT NULL")
+            before = self._lines(done, parts).join(replacing.select(*rd.LINE_KEY), rd.LINE_KEY, "left_semi")
+            summed_anew = (before.select("meter_id", hour).union(replacing.select("meter_id", hour))
+                           .where("datetime IS NOT NULL").distinct())
+            lines = self._lines([*done, batch_id]).withColumn("datetime", hour)
+            again = _hourly_sums(lines.join(summed_anew, HOURLY_KEY, "left_semi").drop("datetime"))
+            tables = [tables[0].join(summed_anew, HOURLY_KEY, "left_anti"), again]
+        touched = tables[0].select("datetime") if summed_anew is None else tables[0].select("datetime").union(
+            summed_anew.select("datetime"))
+        months = [r[0] for r in touched.select(_month()).distinct().collect()]
+        old = self.hourly(months)
+        tables.append(old if summed_anew is None else old.join(summed_anew, HOURLY_KEY, "left_anti"))
+        merged = reduce(DataFrame.unionByName, tables).groupBy(*HOURLY_KEY).agg(
+            F.sum("active_losses").alias("active_losses"), F.sum("n_readings").alias("n_readings"),
+            F.max("last_received").alias("last_received"))
+        (merged.withColumn("_month", _month()).repartition("_month", F.pmod("meter_id", F.lit(8)))
+         .write.mode("overwrite").partitionBy("_month").parquet(f"{self.state}/hourly/v={batch_id}"))
+        return months
 
 
 def ingest_in_batches(spark: SparkSession, readings: DataFrame, state_dir: str,
