@@ -36,8 +36,8 @@ class Limits(NamedTuple):
     """What a task holds; the limits change memory and speed, never a result."""
 
     container: int = 4096     # entries of a container before it bursts
-    trie: int = 500_000       # entries of the trie before subtrees leave it
-    stretch: int = 4 << 20    # bytes of text counted at once
+    trie: int = 300_000       # entries of the trie before subtrees leave it
+    stretch: int = 2 << 20    # bytes of text counted at once
 
 
 def packed(ids: np.ndarray) -> list[bytes]:
