@@ -6,8 +6,8 @@ what the pass before has ruled out; a table of bits tells which that is.
 
 Within a task the counts are held in a HAT-trie over word ids: hash containers
 under a shallow trie, where a container that grows too large bursts into one for
-each next word. When the trie is full, its largest subtrees leave as sorted runs.
-Spark deals these out by the first words of the phrases and merges them there.
+each next word. When the trie is full, its subtrees leave as a sorted run. Spark
+deals the runs out by the first words of the phrases and merges them there.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class Limits(NamedTuple):
     """What a task holds; the limits change memory and speed, never a result."""
 
     container: int = 4096     # entries of a container before it bursts
-    trie: int = 300_000       # entries of the trie before subtrees leave it
+    trie: int = 300_000       # entries of the trie before its subtrees leave
     stretch: int = 2 << 20    # bytes of text counted at once
 
 
@@ -90,23 +90,19 @@ class PhraseTrie:
             out.setdefault(key[:4], {})[key[4:]] = n
         return out
 
-    def take(self, most_left: int) -> tuple[np.ndarray, np.ndarray]:
-        """Remove whole subtrees, the largest first, until at most ``most_left`` entries stay; rows and counts."""
-        places, open_branches, keys, counts = [], [(self.top, b"")], [], []
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """Remove all subtrees; their rows and counts."""
+        open_branches, keys, counts = [(self.top, b"")], [], []
         while open_branches:
             branch, path = open_branches.pop()
             for word, node in branch.items():
                 if type(node) is Branch:
                     open_branches.append((node, path + word))
                 else:
-                    places.append((len(node), path + word, word, branch))
-        for size, path, word, branch in sorted(places, key=lambda p: -p[0]):
-            if self.size <= most_left:
-                break
-            node = branch.pop(word)
-            self.size -= size
-            keys += [path + rest for rest in node]
-            counts += node.values()
+                    before = path + word
+                    keys += [before + rest for rest in node]
+                    counts += node.values()
+        self.top, self.size = Branch(), 0
         return np.frombuffer(b"".join(keys), ">u4").reshape(-1, self.width).astype(np.int64), np.array(counts, np.int64)
 
 
@@ -174,8 +170,8 @@ def phrase_counts(docs: DataFrame, size: int, frequent: np.ndarray | None = None
     def run(batches):
         trie, ids, words = PhraseTrie(size + 1, limits.container), {}, []
 
-        def sorted_run(most_left: int) -> pa.Table:
-            rows, counts = trie.take(most_left)
+        def sorted_run() -> pa.Table:
+            rows, counts = trie.take()
             known = pa.array(words, pa.binary()).cast(pa.string())
             lang, *phrase = (known.take(pa.array(column)) for column in rows.T)
             out = pa.table({"lang": lang, "phrase": pc.binary_join_element_wise(*phrase, " "), "n": counts})
@@ -199,11 +195,9 @@ def phrase_counts(docs: DataFrame, size: int, frequent: np.ndarray | None = None
                     of = np.full((len(rows), 1), number(lang.encode()))
                     trie.add(np.hstack([of, own[rows]]), counts)
                     if trie.size > limits.trie:
-                        yield from sorted_run(limits.trie // 2).to_batches(RUN_ROWS)
-                    if len(words) > 2 * limits.trie:
-                        yield from sorted_run(0).to_batches(RUN_ROWS)
+                        yield from sorted_run().to_batches(RUN_ROWS)
                         ids, words = {}, []
-        yield from sorted_run(0).to_batches(RUN_ROWS)
+        yield from sorted_run().to_batches(RUN_ROWS)
 
     prefix = F.substring_index("phrase", " ", 2)
     return (docs.select("lang", "text").mapInArrow(run, COUNTED).withColumn("prefix", prefix)

@@ -71,8 +71,8 @@ def test_nothing_and_one_very_long_text(spark):
 def test_trie_holds_what_was_added():
     rng, trie, expected, taken = np.random.default_rng(1), ph.PhraseTrie(4, burst_at=4), Counter(), Counter()
 
-    def take(most_left):
-        for row, n in zip(*trie.take(most_left)):
+    def take():
+        for row, n in zip(*trie.take()):
             taken[tuple(row.tolist())] += int(n)
 
     for _ in range(50):
@@ -80,7 +80,6 @@ def test_trie_holds_what_was_added():
         trie.add(rows, counts.tolist())
         expected.update(dict(zip(map(tuple, rows.tolist()), counts.tolist())))
         if trie.size > 300:
-            take(100)
-            assert trie.size <= 100
-    take(0)
+            take()
+    take()
     assert trie.size == 0 and taken == expected
