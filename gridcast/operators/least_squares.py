@@ -91,6 +91,13 @@ class TimeGrams:
         return sum(self.parts[first:last], np.zeros_like(self.parts[0]))
 
 
+def mean_and_deviation(g: np.ndarray, column: int) -> tuple[float, float]:
+    """Mean and population deviation of a column over the rows of a Gram matrix; rounding gives no deviation."""
+    mean = g[0, column] / g[0, 0]
+    variance = g[column, column] / g[0, 0] - mean ** 2
+    return float(mean), float(np.sqrt(variance)) if variance > 1e-12 * max(1.0, mean ** 2) else 0.0
+
+
 def standardise_gram(g: np.ndarray, columns: Sequence[int], by: np.ndarray) -> np.ndarray:
     """The matrix of rows whose ``columns`` are standardised with the mean and deviation in matrix ``by``.
 
@@ -98,9 +105,8 @@ def standardise_gram(g: np.ndarray, columns: Sequence[int], by: np.ndarray) -> n
     """
     change = np.eye(len(g))
     for c in columns:
-        mean = by[0, c] / by[0, 0]
-        variance = by[c, c] / by[0, 0] - mean ** 2
-        scale = np.sqrt(variance) if variance > 1e-12 * max(1.0, mean ** 2) else 1.0
+        mean, deviation = mean_and_deviation(by, c)
+        scale = deviation or 1.0
         change[c, c], change[0, c] = 1 / scale, -mean / scale
     return change.T @ g @ change
 

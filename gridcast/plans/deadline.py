@@ -9,12 +9,19 @@ week's state.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.timefn import hour_position, interval_hour
+from gridcast.operators import joins, metrics
+from gridcast.operators.least_squares import fit_linear_chain
+from gridcast.operators.preprocess import Preprocessor
 from gridcast.plans import curation
-from gridcast.session import new_work_dir
+from gridcast.plans.features import TRAIN_END, TRAIN_START
+from gridcast.session import new_work_dir, use_wide_plan_settings
+from gridcast.sources.tables import read_table
 
 WEEK = 168
 LAST_HOUR = 9  # the window ends with the hour from 09:00
@@ -106,3 +113,68 @@ def log_deadline_features(spark: SparkSession, tables_dir: str, out_dir: str | N
                                   for c, k in nothing.items()])
      .write.mode("overwrite").parquet(f"{out_dir}/log"))
     return spark.read.parquet(f"{out_dir}/log")
+
+
+# ---------------------------------------------------------------- forecasts from what was known
+
+HISTORY = [f"known_{i}" for i in range(WEEK)]
+OUTCOME = [f"outcome_{h}" for h in range(24)]
+
+
+def next_day_rows(log: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``meter_id, day, next_day``, the filled history, flags of the next day and its outcome, a column for each value.
+
+    A gap in the history takes the last earlier value, else the first later one. Where nothing was
+    known, all of it stays null.
+    """
+    def run(batches):
+        for pdf in batches:
+            known = np.array([np.asarray(h, np.float64) for h in pdf["history"]]).reshape(len(pdf), WEEK)
+            place = np.where(np.isnan(known), -1, np.arange(WEEK))
+            first = np.argmax(place >= 0, axis=1)
+            last = np.maximum.accumulate(place, axis=1)
+            filled = np.take_along_axis(known, np.where(last >= 0, last, first[:, None]), axis=1)
+            later = np.array([np.asarray(o, np.float64) for o in pdf["outcome"]]).reshape(len(pdf), 24)
+            yield pd.concat([pdf[["meter_id", "day"]], pd.DataFrame(filled, pdf.index, HISTORY),
+                             pd.DataFrame(later, pdf.index, OUTCOME)], axis=1)
+
+    values = ", ".join(f"{c} double" for c in (*HISTORY, *OUTCOME))
+    rows = log.select("meter_id", "day", "history", "outcome").mapInPandas(run, f"meter_id long, day date, {values}")
+    rows = rows.withColumn("next_day", F.date_add("day", 1))
+    rows = joins.flag_holidays(rows, joins.national_holiday_dates(holidays), "next_day", out="holiday")
+    return rows.withColumn("weekend", (F.weekday("next_day") >= 5).cast("int"))
+
+
+def forecast_next_day(rows: DataFrame, penalty: float, out_dir: str) -> DataFrame:
+    """Fit a chain on the training days of ``next_day_rows``, forecast all later days, and write everything.
+
+    ``out_dir`` gets ``preprocessor``, ``chain``, ``forecast`` and ``metrics``.
+    """
+    known = F.col(HISTORY[0]).isNotNull()
+    train = rows.where(known & F.col("next_day").between(F.lit(TRAIN_START.date()), F.lit(TRAIN_END.date()))).na.drop(
+        "any", subset=OUTCOME)
+    pre = Preprocessor([*HISTORY, "weekend", "holiday"], []).fit(train)
+    pre.save(f"{out_dir}/preprocessor")
+    chain = fit_linear_chain(pre.transform(train, keep=OUTCOME), pre.output_columns, OUTCOME, penalty)
+    chain.save(f"{out_dir}/chain")
+    later = rows.where(F.col("next_day") > F.lit(TRAIN_END.date()))
+    scored = chain.predict(pre.transform(later, keep=["meter_id", "day", *OUTCOME]), keep=["meter_id", "day", *OUTCOME])
+    pairs = metrics.flatten_horizons(scored, ["meter_id"], "day", OUTCOME, [f"prediction_{h}" for h in range(24)], False)
+    midnight = F.date_add("day", 1).cast("timestamp_ntz")
+    pairs.select("meter_id", "day", (midnight + F.make_dt_interval(hours=F.col("horizon"))).alias("target_time"),
+                 *[F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in ("prediction", "actual")]) \
+        .write.mode("overwrite").parquet(f"{out_dir}/forecast")
+    forecast = rows.sparkSession.read.parquet(f"{out_dir}/forecast")
+    metrics.forecast_metrics(forecast.na.drop("any", subset=["prediction", "actual"])).write.mode("overwrite") \
+        .parquet(f"{out_dir}/metrics")
+    return forecast
+
+
+def forecast_next_day_at_deadline(spark: SparkSession, tables_dir: str, penalty: float = 0.01,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Forecasts of every hour of the next day per meter, from only what had arrived at the deadline."""
+    use_wide_plan_settings(spark)
+    out_dir = out_dir or new_work_dir(spark, "deadline-forecast")
+    rows = next_day_rows(log_deadline_features(spark, tables_dir), read_table(spark, tables_dir, "holidays"))
+    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    return forecast_next_day(spark.read.parquet(f"{out_dir}/rows"), penalty, out_dir)
