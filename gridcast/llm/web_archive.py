@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.common import table
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-TAG = re.compile(r"""<(/?[a-zA-Z!?][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""")
-HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s'">]+))""", re.I)
-TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
-LANGUAGE = re.compile(r"""<html[^>]*\blang\s*=\s*["']?([\w-]+)""", re.I)
+TAG_NAME = re.compile(r"<!--|<(/?[a-zA-Z!?][^\s/>]*)")
+# The rest of a tag: to the first ">" outside quotes, or to the first at all.
+QUOTED_REST = re.compile(r"""((?:"[^"]*"|'[^']*'|[^'">])*+)>""")
+PLAIN_REST = re.compile(r"([^>]*+)>")
+HREF = re.compile(r"""\bhref\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s'">]+))""", re.I)
+LANGUAGE = re.compile(r"""\blang\s*+=\s*+["']?([\w-]+)""", re.I)
+# Elements whose content is no text of the page.
+HIDDEN = ("script", "style", "template", "noscript")
+CLOSING = {name: re.compile(rf"</{name}\s*+>", re.I) for name in (*HIDDEN, "title")}
 # Elements within a line of text; any other tag ends the line.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "em", "i", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "font", "label"}
@@ -37,27 +41,57 @@ def digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def plain_text(page: str) -> str:
-    """Visible text, one line for each block element."""
-    body = TITLE.sub("", HIDDEN.sub("", page))
-    text = TAG.sub(lambda m: "" if m[1].strip("/").lower() in INLINE else "\n", body)
-    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
+def read_page(page: str) -> tuple[str, str | None, str | None, list[str]]:
+    """Visible text with one line for each block element, title, language, and link targets as written.
 
-
-def describe(page: str, uri: str) -> dict:
-    """Title, language and absolute link targets of a page."""
-    links = []
-    for tag in TAG.finditer(HIDDEN.sub("", page)):
-        if tag[1].lower() == "a" and (href := HREF.search(tag[2])):
-            target = html.unescape(next(x for x in href.groups() if x is not None))
-            try:
-                links.append(urljoin(uri, target))
-            except ValueError:  # an address that can't be parsed stays as written
-                links.append(target)
-    title, language = TITLE.search(page), LANGUAGE.search(page)
-    return {"title": " ".join(html.unescape(title[1]).split()) if title else None,
-            "language": language[1] if language else None, "links": links}
+    The page is read once from left to right. After a quote that is never
+    closed, quotes no longer protect a ">", and after a tag that never ends, the
+    rest is text. So broken pages take no longer than others.
+    """
+    text, title, language, links = [], None, None, []
+    at, rest, title_ends = 0, QUOTED_REST, True
+    while found := TAG_NAME.search(page, at):
+        text.append(page[at:found.start()])
+        name = (found[1] or "").lower()
+        if not name:
+            end = page.find("-->", found.end())
+            at = len(page) if end < 0 else end + 3
+            continue
+        tag = rest.match(page, found.end())
+        if not tag and rest is QUOTED_REST:
+            rest = PLAIN_REST
+            tag = rest.match(page, found.end())
+        if not tag:
+            at = found.start()
+            break
+        at = tag.end()
+        if name in HIDDEN:
+            end = CLOSING[name].search(page, at)
+            at = end.end() if end else len(page)
+            continue
+        if name == "title" and title_ends:
+            if end := CLOSING[name].search(page, at):
+                title = page[at:end.start()] if title is None else title
+                at = end.end()
+                continue
+            title_ends = False
+        if name == "a" and (href := HREF.search(tag[1])):
+            links.append(html.unescape(next(x for x in href.groups() if x is not None)))
+        elif name == "html" and language is None and (given := LANGUAGE.search(tag[1])):
+            language = given[1]
+        if name.strip("/") not in INLINE:
+            text.append("\n")
+    text.append(page[at:])
+    lines = (" ".join(line.split()) for line in html.unescape("".join(text)).split("\n"))
+    return ("\n".join(line for line in lines if line),
+            None if title is None else " ".join(html.unescape(title).split()), language, links)
+
+
+def absolute(uri: str, target: str) -> str:
+    try:
+        return urljoin(uri, target)
+    except ValueError:  # an address that can't be parsed stays as written
+        return target
 
 
 def warc_record(fields: dict[str, str], payload: bytes) -> bytes:
@@ -73,11 +107,13 @@ def derived_records(uri: str | None, page: str | None, record_id: str | None = N
     uri, page = uri or "", page or ""
     source = digest(page.encode("utf-8", "replace"))
     refers_to = record_id or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{uri} {source}')}>"
-    about = describe(page, uri) | {"headers": headers, "payload_digest": source}
+    text, title, language, links = read_page(page)
+    about = {"title": title, "language": language, "links": [absolute(uri, x) for x in links],
+             "headers": headers, "payload_digest": source}
     out = []
     for kind, mime, payload in (
             ("metadata", "application/json", json.dumps(about, ensure_ascii=False).encode("utf-8", "replace")),
-            ("conversion", "text/plain; charset=utf-8", plain_text(page).encode("utf-8", "replace"))):
+            ("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"))):
         own_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, refers_to + kind)}>"
         fields = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Refers-To": refers_to,
                   "WARC-Target-URI": uri, "WARC-Date": date or "1970-01-01T00:00:00Z",

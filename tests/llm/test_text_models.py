@@ -7,6 +7,7 @@ import hashlib
 import json
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -279,3 +280,19 @@ def test_web_archive_records_link_back(spark):
         assert fields["WARC-Block-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert fields["WARC-Refers-To"] == r.refers_to
     assert got[1, "metadata"].refers_to == got[1, "conversion"].refers_to == "<urn:x>"
+
+
+@pytest.mark.parametrize("part", ["<html ", "<title>", '<a "', "<a href=", "<script>", "<!--", '"<a" '])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    def seconds(page):
+        began = time.process_time()
+        web_archive.read_page(page)
+        return time.process_time() - began
+    assert seconds("<b>x</b>" + part * 100_000) < 2
+
+
+def test_broken_pages_keep_their_text():
+    text, title, language, links = web_archive.read_page(
+        '<html lang=de><title>A &amp; B</title><!-- <title>no</title> --><p>one<a href="/x">two</a>'
+        '<script>var a = "<p>";</script><p title="a > b">three<p "x>four<b')
+    assert (text, title, language, links) == ("onetwo\nthree\nfour<b", "A & B", "de", ["/x"])
