@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.benchmark_overlap import words_of
@@ -42,7 +42,6 @@ IDENTITY_TERMS = [
 SWAP = {a.encode(): b.encode() for terms in IDENTITY_TERMS
         for a, b in zip(terms, terms[1:] + terms[:1])}
 MAX_ROWS = 20_000
-MAX_WORDS = 400
 STEM_BYTES = range(4, 10)
 PENALTY = 1.0
 RIDGE = 2e-4
@@ -90,23 +89,23 @@ def _examples(labelled: DataFrame) -> DataFrame:
         run, "toxic int, words array<binary>, swapped array<binary>, outline string")
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> list[bytes]:
-    """The words whose share differs most between the two labels, in standard errors."""
-    n, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
+def _telling_words(examples: DataFrame) -> list[bytes]:
+    """All words whose share differs between the two labels by more than four standard errors."""
+    n, n_toxic = examples.agg(F.sum("share"), F.sum(F.col("toxic") * F.col("share"))).first()
     if not n or not 0 < n_toxic < n:
         return []
-    share, n_clean = F.col("n") / n, n - n_toxic
+    common, n_clean = F.col("n") / n, n - n_toxic
     gap = F.abs(F.col("n_toxic") / n_toxic - (F.col("n") - F.col("n_toxic")) / n_clean)
-    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+    error = F.sqrt(common * (1 - common) * (1 / n_toxic + 1 / n_clean))
     return [r.word for r in
-            examples.select("toxic", F.explode("words").alias("word")).groupBy("word")
-            .agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-            .where(f"n >= 5 and n < {n}").withColumn("z", gap / error).where("z > 4")
-            .orderBy(F.desc("z"), "word").limit(max_words).collect()]
+            examples.select("toxic", "share", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.sum("share").alias("n"), F.sum(F.col("toxic") * F.col("share")).alias("n_toxic"))
+            .where(f"n >= 5 and n < {n} - 1e-6").withColumn("z", gap / error).where("z > 4")
+            .orderBy(F.desc("z"), "word").collect()]
 
 
-def _rows(examples: DataFrame, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Labels, presence matrix and its change under the swap, over ``words`` and a constant."""
+def _rows(examples: DataFrame, words: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Labels, shares that add up to 1, presence matrix over ``words`` and a constant, its change under the swap."""
     column = {w: i for i, w in enumerate(words)}
 
     def run(batches):
@@ -114,9 +113,9 @@ def _rows(examples: DataFrame, words: list[bytes]) -> tuple[np.ndarray, np.ndarr
             found = [pa.array([None if row is None else [column[w] for w in row if w in column]
                                for row in batch.column(c).to_pylist()], pa.list_(pa.int32()))
                      for c in ("words", "swapped")]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *found],
-                                             names=["toxic", "words", "swapped"])
-    rows = examples.mapInArrow(run, "toxic int, words array<int>, swapped array<int>").collect()
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("share"), *found],
+                                             names=["toxic", "share", "words", "swapped"])
+    rows = examples.mapInArrow(run, "toxic int, share double, words array<int>, swapped array<int>").collect()
     x = np.zeros((len(rows), len(words) + 1), np.float32)
     x[:, -1] = 1
     change = np.zeros((sum(r.swapped is not None for r in rows), len(words) + 1), np.float32)
@@ -127,34 +126,34 @@ def _rows(examples: DataFrame, words: list[bytes]) -> tuple[np.ndarray, np.ndarr
             change[pair, r.words] += 1
             change[pair, r.swapped] -= 1
             pair += 1
-    return np.array([r.toxic for r in rows], np.float64), x, change
+    shares = np.array([r.share for r in rows])
+    return np.array([r.toxic for r in rows], np.float64), shares / shares.sum(), x, change
 
 
-def fit_toxicity(labelled: DataFrame, max_words: int = MAX_WORDS, penalty: float = PENALTY,
-                 ridge: float = RIDGE) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, penalty: float = PENALTY, ridge: float = RIDGE) -> ToxicityModel:
     """Fit on ``labelled(text, toxic)``, whose size the caller has bounded.
 
-    Rows with a null label are left out, and near copies with the same label
-    count once. With a single label, or none, the model is a constant.
+    Rows with a null label are left out. All others take part. Those with the same
+    outline share the weight of one example, so that a text copied a thousand times
+    counts no more than others. With a single label, or none, the model is a constant.
     """
     known = labelled.where("toxic is not null").withColumn("toxic", (F.col("toxic") > 0).cast("int"))
-    examples = stored(_examples(known).groupBy("toxic", "outline")
-                      .agg(F.min(F.struct("words", "swapped")).alias("row"))
-                      .select("toxic", "row.*"), "toxicity-examples")
-    words = _telling_words(examples, max_words)
+    alike = F.count("*").over(Window.partitionBy("toxic", "outline"))
+    examples = stored(_examples(known).withColumn("share", 1 / alike).drop("outline"), "toxicity-examples")
+    words = _telling_words(examples)
     if not words:
         n, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
         return ToxicityModel({}, float(np.log(((toxic or 0) + 0.5) / (n - (toxic or 0) + 0.5))))
     # Group mentions always take part, so that the penalty can act on them.
     words = list(dict.fromkeys([*words, *sorted(SWAP)]))
-    y, x, change = _rows(examples, words)
+    y, share, x, change = _rows(examples, words)
     w = np.zeros(len(words) + 1)
     fixed = penalty * (change.T @ change).astype(np.float64) / max(1, len(change))
     fixed[np.diag_indices(len(words))] += ridge
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) / len(y) + fixed @ w
-        curve = (x.T * (p * (1 - p) + 1e-6).astype(np.float32)) @ x / len(y) + fixed
+        slope = x.T @ (share * (p - y)) + fixed @ w
+        curve = (x.T * (share * (p * (1 - p) + 1e-6)).astype(np.float32)) @ x + fixed
         step = np.linalg.solve(curve.astype(np.float64) + 1e-9 * np.eye(len(w)), slope)
         w -= step
         if np.abs(step).max() < 1e-4:

@@ -49,6 +49,18 @@ def test_toxicity_learns_abuse_and_not_its_target(spark):
     assert max(mention) < 0.5 and abs(mention[0] - mention[1]) < abs(before[0] - before[1]) / 2
 
 
+def test_toxicity_counts_different_texts_with_common_words_and_not_their_copies(spark):
+    common = "some words stand everywhere".split()
+    rng, rows = random.Random(8), []
+    for i in range(200):
+        words = common + [f"w{rng.randrange(400)}" for _ in range(12)] + ABUSE[:i % 2]
+        rng.shuffle(words)
+        rows.append((" ".join(words), i % 2))
+    rows += [("copied harmless phrase", 1)] * 500
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert ABUSE[0].encode() in model.weights and b"harmless" not in model.weights
+
+
 def test_toxicity_scores_odd_texts_and_keeps_columns(spark):
     model = toxicity.ToxicityModel({b"bad": 9.0}, -4.0)
     docs = spark.createDataFrame([(1, None, "a"), (1, "", "a"), (2, "BAD! " * 50_000, None)],
