@@ -100,8 +100,10 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history_turns: int = HI
         .where("not carried")
         .withColumns({"first": F.floor((F.col("upto") - F.col("tokens")) / room),
                       "last": F.floor(F.greatest(F.col("upto") - 1, F.lit(0)) / room)})
-        # A turn across a boundary gets a window of its own, after those before the boundary.
+        # A turn across a boundary opens the window after it. Where its head would take more than
+        # the room kept for history, it gets a window of its own between the two.
         .withColumn("part", F.when(F.col("total") + F.coalesce("system.tokens", F.lit(0)) <= budget, 0)
+                    .when((F.col("tokens") <= limit) & (room > 1), 2 * F.col("last"))
                     .otherwise(2 * F.col("first") + (F.col("last") > F.col("first")).cast("int"))))
 
     def repeat(turn: Column) -> Column:

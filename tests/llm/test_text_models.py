@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridcast.llm import chat_windows, language_model, licences, packing, toxicity, web_archive
@@ -234,6 +235,17 @@ def test_chat_windows_hold_each_turn_once(spark, budget):
     assert len(windows) == 1 or all(w.text.startswith("<|im_start|>system<|im_sep|>Be brief.") for w in windows)
 
 
+def test_chat_windows_are_filled_before_a_new_one_starts(spark):
+    # Made-up turns; the sizes are given, and some exceed the room for history.
+    sizes = [5 + 37 * k % 110 for k in range(400)] + [300, 20, 260, 700, 30]
+    turns = spark.createDataFrame([(1, k, "user", "x", n) for k, n in enumerate(sizes)],
+                                  "conv_id long, turn long, role string, text string, size long")
+    windows = chat_windows.chat_windows(turns, 1000, tokens=F.col("size")).orderBy("window").collect()
+    new = [w.n_turns - w.n_repeated for w in windows]
+    assert sum(new) == len(sizes) and max(w.n_tokens for w in windows) <= 1000
+    assert len(windows) <= sum(sizes) / 750 + 4 and new[:-6].count(1) == 0
+
+
 def test_licence_rules(spark):
     mit = f"{licences.SENTENCES['mit-grant']}:\n\n{licences.SENTENCES['mit-notice']}.\n"
     texts = [None, "", "No word.", "Heading\nLicensed under CC BY-NC 4.0.", mit, mit + "Released under the MIT License.",
