@@ -1,10 +1,12 @@
-"""Chained multi-horizon regression on MLlib learners.
+"""Chained multi-horizon regression on gradient-boosted trees.
 
 Link h predicts horizon h from the base features plus horizons 0…h−1:
 their true values when fitting, the earlier links' predictions when
 scoring. The fits of the links are independent of each other, so they are
 submitted to Spark concurrently from a small thread pool; each fit is itself
-a distributed MLlib job over the cached training table.
+a distributed MLlib job over the cached training table. Thousands of trees take
+long, so each link is stored as soon as it is finished, and a run that was
+stopped goes on with the others.
 """
 
 from __future__ import annotations
@@ -13,35 +15,17 @@ import json
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression,
-                                   LinearRegressionModel)
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Parallel link fits submitted at once.
 DEFAULT_PARALLELISM = 8
-
-
-@dataclass(frozen=True)
-class LinearLearner:
-    """Least squares with intercept (normal equations), optional ridge penalty."""
-    reg_param: float = 0.0
-
-    def estimator(self, features: str, label: str, prediction: str):
-        return LinearRegression(featuresCol=features, labelCol=label, predictionCol=prediction,
-                                solver="normal", regParam=self.reg_param,
-                                standardization=False, fitIntercept=True)
-
-    @staticmethod
-    def load(path: str):
-        return LinearRegressionModel.load(path)
-
-    def params(self) -> dict:
-        return {"kind": "linear", "reg_param": self.reg_param}
+# One row for each finished link, with the columns and parameters of its chain.
+FINISHED = "chain string, link int"
 
 
 @dataclass(frozen=True)
@@ -83,18 +67,6 @@ class BoostedLearner:
                             stepSize=self.learning_rate, maxDepth=self.depth,
                             subsamplingRate=self.subsample, seed=self.seed)
 
-    @staticmethod
-    def load(path: str):
-        return GBTRegressionModel.load(path)
-
-    def params(self) -> dict:
-        return {"kind": "boosted", "n_estimators": self.n_estimators,
-                "learning_rate": self.learning_rate, "num_leaves": self.num_leaves,
-                "max_depth": self.depth}
-
-
-LEARNERS = {"linear": LinearLearner, "boosted": BoostedLearner}
-
 
 def assemble(df: DataFrame, inputs: Sequence[str], out: str) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol=out, handleInvalid="error") \
@@ -102,70 +74,80 @@ def assemble(df: DataFrame, inputs: Sequence[str], out: str) -> DataFrame:
 
 
 @dataclass
-class ChainModel:
+class BoostedChain:
     """Fitted links, one per horizon, over the same base feature columns."""
     features: list[str]
     labels: list[str]
-    links: list = field(default_factory=list)
-    learner: dict = field(default_factory=dict)
+    links: list[GBTRegressionModel]
+
+    @property
+    def n_trees(self) -> int:
+        """Trees in each link."""
+        return max((link.getNumTrees for link in self.links), default=0)
 
     def predict(self, df: DataFrame, prefix: str = "prediction_") -> DataFrame:
         """Add ``prediction_h`` for every link, feeding each link the earlier predictions."""
         out = assemble(df, self.features, "_base")
         preds: list[str] = []
         for h, link in enumerate(self.links):
-            vec = f"_x{h}"
-            out = assemble(out, ["_base", *preds], vec)
-            link.setFeaturesCol(vec).setPredictionCol(f"{prefix}{h}")
-            out = link.transform(out).drop(vec)
+            out = assemble(out, ["_base", *preds], "_x")
+            link.setFeaturesCol("_x").setPredictionCol(f"{prefix}{h}")
+            out = link.transform(out).drop("_x")
             preds.append(f"{prefix}{h}")
         return out.drop("_base")
 
-    def summary(self, spark: SparkSession, n_train_rows: int) -> DataFrame:
-        rows = [(h, n_train_rows, len(self.features) + h, label)
-                for h, label in enumerate(self.labels)]
-        return spark.createDataFrame(rows, "horizon int, n_train_rows long, n_inputs int, "
-                                           "label string")
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "BoostedChain":
+        """The chain under ``path``, whose links must all be finished."""
+        done = _finished(spark, path)
+        chain = json.loads(next(iter(done.values()))) if done else {"labels": [None]}
+        if len(done) < len(chain["labels"]):
+            raise ValueError(f"{path} holds {len(done)} finished links, not a whole chain")
+        return BoostedChain(chain["features"], chain["labels"], [_link(path, h) for h in sorted(done)])
 
-    def save(self, path: str) -> None:
-        """Save each link under ``link_<h>`` and a JSON manifest of the chain."""
-        for h, link in enumerate(self.links):
-            link.write().overwrite().save(f"{path}/link_{h}")
-        manifest = {"features": self.features, "labels": self.labels, "learner": self.learner,
-                    "links": [f"link_{h}" for h in range(len(self.links))]}
-        spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/manifest")
 
-    @staticmethod
-    def load(spark: SparkSession, path: str) -> "ChainModel":
-        manifest = json.loads(spark.read.text(f"{path}/manifest").first()[0])
-        loader = LEARNERS[manifest["learner"]["kind"]].load
-        links = [loader(f"{path}/{name}") for name in manifest["links"]]
-        return ChainModel(manifest["features"], manifest["labels"], links, manifest["learner"])
+def _link(path: str, h: int) -> GBTRegressionModel:
+    return GBTRegressionModel.load(f"{path}/link_{h}")
+
+
+def _finished(spark: SparkSession, path: str) -> dict[int, str]:
+    return {r.link: r.chain for r in spark.read.schema(FINISHED).parquet(f"{path}/finished").collect()}
+
 
+def fit_boosted_chain(train: DataFrame, features: Sequence[str], labels: Sequence[str], learner: BoostedLearner,
+                      path: str, parallelism: int = DEFAULT_PARALLELISM) -> BoostedChain:
+    """Fit one link per label and store it under ``path``; link h sees the features and the true labels 0…h−1.
 
-def fit_chain(train: DataFrame, features: Sequence[str], labels: Sequence[str], learner,
-              parallelism: int = DEFAULT_PARALLELISM) -> ChainModel:
-    """Fit one link per label; link h sees the features and the true labels 0…h−1."""
+    Links that an earlier call finished there are read back, so a stopped run
+    loses only the links it was fitting. The caller passes the same rows again;
+    other columns or parameters are an error.
+    """
+    spark = train.sparkSession
+    chain = json.dumps({"features": list(features), "labels": list(labels), "learner": asdict(learner)})
+    # Writing no rows creates the table on the first run.
+    spark.createDataFrame([], "chain string").write.mode("append").parquet(f"{path}/finished/link=-1")
+    done = _finished(spark, path)
+    if set(done.values()) - {chain}:
+        raise ValueError(f"{path} holds links with other columns or parameters")
     base = assemble(train.select(*features, *labels), list(features), "_base")
     base = base.select("_base", *labels).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        def fit_link(h: int):
-            data = assemble(base, ["_base", *labels[:h]], "_x")
-            return learner.estimator("_x", labels[h], "_p").fit(data)
 
+    def fit_link(h: int) -> GBTRegressionModel:
+        if h in done:
+            return _link(path, h)
+        link = learner.estimator("_x", labels[h], "_p").fit(assemble(base, ["_base", *labels[:h]], "_x"))
+        link.write().overwrite().save(f"{path}/link_{h}")
+        spark.createDataFrame([(chain,)], "chain string").coalesce(1).write.mode("overwrite").parquet(
+            f"{path}/finished/link={h}")
+        return link
+
+    try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             links = list(pool.map(fit_link, range(len(labels))))
     finally:
         base.unpersist()
-    return ChainModel(list(features), list(labels), links, learner.params())
+    return BoostedChain(list(features), list(labels), links)
 
 
 def prediction_names(n: int, prefix: str = "prediction_") -> list[str]:
     return [f"{prefix}{h}" for h in range(n)]
-
-
-def erase(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace ``cols`` by nulls, to show that scoring never reads them."""
-    return df.withColumns({c: F.lit(None).cast("double") for c in cols})

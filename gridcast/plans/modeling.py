@@ -235,6 +235,12 @@ def fold_edges(cuts: list[tuple]) -> list:
     return [t for _, *stamps in cuts for t in stamps if t is not None]
 
 
+def validation_rows(train: DataFrame, first_val: dt.datetime, first_after: dt.datetime | None) -> DataFrame:
+    """The rows that a fold validates on; without ``first_after``, up to the last one."""
+    val = train.where(F.col(TS) >= ntz(first_val))
+    return val if first_after is None else val.where(F.col(TS) < ntz(first_after))
+
+
 def linear_fold_scores(p: Prepared, ridges: list[float]) -> tuple[list[list[tuple]], TimeGrams]:
     """Per ridge penalty, per fold ``(fold, rmse, mae, r2, mape)`` of a least-squares chain, and the Gram matrices.
 
@@ -248,11 +254,8 @@ def linear_fold_scores(p: Prepared, ridges: list[float]) -> tuple[list[list[tupl
     for f, first_val, first_after in cuts:
         g = sums.between(end=first_val)
         chains = [chain_from_gram(g, p.features, LABELS, r) for r in ridges]
-        val = train.where(F.col(TS) >= ntz(first_val))
-        if first_after is not None:
-            val = val.where(F.col(TS) < ntz(first_after))
         by_chain = {r["chain"]: (r["rmse"], r["mae"], r["r2"], r["mape"])
-                    for r in chain_error_sums(val, chains).collect()}
+                    for r in chain_error_sums(validation_rows(train, first_val, first_after), chains).collect()}
         for i in range(len(ridges)):
             scores[i].append((f, *by_chain[i]))
     return scores, sums
