@@ -64,7 +64,7 @@ def test_the_lower_fold_error_decides_and_test_rows_do_not(spark, tmp_path, monk
 
     def run(offset):
         p = modeling.Prepared("", None, SimpleNamespace(output_columns=["x"]), model_input(spark, target, offset))
-        out = learner_choice.compare_learners(p, BoostedLearner(n_estimators=1, max_depth=4), 1e-9, str(tmp_path / f"run-{offset}"))
+        out = learner_choice.compare_learners(p, BoostedLearner(n_estimators=1, max_depth=3), 1e-9, str(tmp_path / f"run-{offset}"))
         return {r.learner: r for r in out.collect()}
 
     rows = run(0.0)
