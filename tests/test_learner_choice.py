@@ -64,16 +64,14 @@ def test_the_lower_fold_error_decides_and_test_rows_do_not(spark, tmp_path, monk
 
     def run(offset):
         p = modeling.Prepared("", None, SimpleNamespace(output_columns=["x"]), model_input(spark, target, offset))
-        out = learner_choice.compare_learners(p, BoostedLearner(n_estimators=1, max_depth=3), 1e-9, str(tmp_path / f"run-{offset}"))
+        out = learner_choice.compare_learners(p, SMALL, 1e-9, str(tmp_path / f"run-{offset}"))
         return {r.learner: r for r in out.collect()}
 
-    rows = run(0.0)
+    rows, moved = run(0.0), run(100.0)
     assert [name for name, r in rows.items() if r.chosen] == [best]
-    assert (rows["least_squares"].n_trees, rows["boosted_trees"].n_trees) == (None, 1)
-    if best == "boosted_trees":
-        moved = run(100.0)
-        for name, r in rows.items():
-            assert moved[name].chosen == r.chosen and moved[name].cv_rmse == pytest.approx(r.cv_rmse)
-            assert moved[name].rmse > r.rmse + 50
+    assert (rows["least_squares"].n_trees, rows["boosted_trees"].n_trees) == (None, 3)
+    for name, r in rows.items():
+        assert (r.cv_rmse, r.chosen) == pytest.approx((moved[name].cv_rmse, moved[name].chosen))
+        assert moved[name].rmse > r.rmse + 50
     chosen = spark.read.parquet(str(tmp_path / "run-0.0" / "chosen")).first()
     assert chosen.learner == best and ("penalty" if best == "least_squares" else "n_estimators") in json.loads(chosen.parameters)
