@@ -9,9 +9,12 @@ from gridcast.llm.common import stored
 
 
 def _neighbour_minimum(links: DataFrame) -> DataFrame:
-    """Adds ``low``: the smallest node among ``a`` and all that ``a`` links to."""
+    """Adds ``low``: the smallest node among ``a`` and all that ``a`` links to.
+
+    Both tables grow with the links, so neither is broadcast.
+    """
     low = stored(links.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "link-minimum")
-    return links.join(low, "a")
+    return links.join(low.hint("merge"), "a")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
