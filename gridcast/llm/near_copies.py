@@ -9,6 +9,10 @@ Texts with equal fingerprints are joined before that, and a segment value that
 very many fingerprints share is not searched pair by pair: its fingerprints
 meet at the values half-way between them, which gives the same components
 with a number of rows proportional to the fingerprints.
+
+Each fingerprint is looked up under dozens of values, which the size of its file
+doesn't show. The joins are therefore told to sort and merge: a broadcast would
+gather all those rows on the driver.
 """
 
 from __future__ import annotations
@@ -97,8 +101,8 @@ def link_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS,
                   .drop("count"), "crowded-segments")
     match = ["segment", "value"]
     pairs = (probe.join(full, match, "left_anti")
-             .join(entry.select(*match, F.col("node").alias("b"), F.col("fingerprint").alias("other")),
-                   match)
+             .join(entry.select(*match, F.col("node").alias("b"), F.col("fingerprint").alias("other"))
+                   .hint("merge"), match)
              .where(F.col("fingerprint") < F.col("other"))
              .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)
              .select(F.col("node").alias("a"), "b"))
@@ -107,7 +111,7 @@ def link_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS,
            .withColumn("middle", _around(F.col("fingerprint"), ball(64, max_bits // 2))))
     hubs = stored(met.groupBy("middle").agg(F.min("node").alias("b"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"), "fingerprint-hubs")
-    return pairs.unionByName(met.join(hubs, "middle").select(F.col("node").alias("a"), "b"))
+    return pairs.unionByName(met.join(hubs.hint("merge"), "middle").select(F.col("node").alias("a"), "b"))
 
 
 def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -122,9 +126,9 @@ def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "fingerprint-nodes")
     found = connected_components(link_fingerprints(nodes.where("node is not null"), max_bits))
-    named = stored(nodes.join(found, "node", "left").select(
+    named = stored(nodes.join(found.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id")), "near-copies")
-    return prints.join(named, "fingerprint").select(
+    return prints.join(named.hint("merge"), "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id")
 
 

@@ -10,8 +10,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from gridcast.llm import benchmark_overlap, near_copies, repeated_passages
+from gridcast.llm import benchmark_overlap, components, near_copies, repeated_passages
 from gridcast.llm.components import connected_components
 from gridcast.llm.exact_copies import drop_exact_copies, label_exact_copies
 
@@ -177,3 +178,11 @@ def test_benchmark_passages_equal_plain_search(spark):
             assert (r.n_words, covered, r.hit_items) == (len(w), hit, sorted(found))
     kept = benchmark_overlap.drop_contaminated(frame(spark, texts), bench.limit(0))
     assert kept.count() == len(texts)
+
+
+def test_near_copy_links_are_not_gathered_on_the_driver(spark):
+    nodes = spark.range(50).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (
+        near_copies.link_fingerprints(nodes), components._neighbour_minimum(nodes.toDF("a", "b")))]
+    for plan in plans:
+        assert "SortMergeJoin" in plan and "Inner, Build" not in plan
