@@ -115,8 +115,7 @@ def retraining_backtest(spark: SparkSession, tables_dir: str, penalty: float = P
                         model_dir: str | None = None) -> DataFrame:
     """Monthly retraining over the test year against a model trained once before it."""
     work = new_work_dir(spark, "retraining")
-    fe.supervised_table(spark, tables_dir).write.parquet(f"{work}/supervised")
-    return retraining_scores(spark.read.parquet(f"{work}/supervised"), model_dir or f"{work}/models", penalty)
+    return retraining_scores(fe.stored_supervised_table(spark, tables_dir, work), model_dir or f"{work}/models", penalty)
 
 
 # ---------------------------------------------------------------- sources of input data
@@ -148,8 +147,7 @@ def feature_group_value(spark: SparkSession, tables_dir: str, penalty: float = P
     curation.curated_series(spark, tables_dir).write.parquet(f"{work}/curated")
     curated = _with_temperature(spark, tables_dir, spark.read.parquet(f"{work}/curated"))
     holidays = read_table(spark, tables_dir, "holidays")
-    fe.train_test(fe.add_labels(fe.add_features(curated, holidays, ["temperature"]))).write.parquet(f"{work}/supervised")
-    rows = spark.read.parquet(f"{work}/supervised").where("split IN ('train', 'test')")
+    rows = fe.train_test(fe.store_supervised(fe.pack_supervised(curated, holidays, ["temperature"]), work))
     train = rows.where("split = 'train'")
     pre = fe.fit_preprocessor(train)
     usual = train.agg(F.avg("temperature.temp_c")).first()[0] or 0.0

@@ -75,3 +75,12 @@ def test_serving_features_equal_training_features_but_for_filled_covariates(spar
 def test_reloaded_chain_predicts_as_before(spark, tables_dirs):
     rows = modeling.save_load_chain_model(spark, tables_dirs["sf0.001"])
     assert rows.count() > 0 and rows.where("not (before <=> after)").count() == 0
+
+
+def test_rows_are_stored_without_their_lags(spark, tables_dirs, tmp_path):
+    d = tables_dirs["sf0.001"]
+    p = modeling.prepare(spark, d, str(tmp_path))
+    assert [len(spark.read.parquet(str(f)).columns) for f in tmp_path.iterdir()] == [4]
+    wide = features.add_labels(features.feature_table(spark, d))
+    assert p.supervised.drop("split").columns == wide.columns
+    assert 0 < p.supervised.count() == features.train_test(wide).intersectAll(p.supervised).count()
