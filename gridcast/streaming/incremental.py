@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.functions.timefn import interval_hour, ntz
+from gridcast.operators.joins import MAX_BROADCAST_ROWS
+from gridcast.session import checked_broadcast
 from gridcast.sources import readings as rd
 from gridcast.sources.tables import SCHEMAS
 
@@ -53,6 +55,10 @@ def _month() -> Column:
     return (F.year("datetime") * 12 + F.month("datetime") - 1).cast("int")
 
 
+def _part(file: Column) -> Column:
+    return F.pmod(file, F.lit(N_PARTS)).cast("int")
+
+
 def _hourly_sums(lines: DataFrame) -> DataFrame:
     return (lines.where("reason IS NULL").groupBy("meter_id", interval_hour(F.col("zeitstempel")).alias("datetime"))
             .agg(F.sum(F.coalesce(F.col("mwh"), F.lit(0.0))).alias("active_losses"),
@@ -89,13 +95,21 @@ class IncrementalIngest:
 
     # ---------------------------------------------------------------- readers
 
-    def _lines(self, batches: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
-        """The copy that counts of each line in ``batches``, from some ``parts`` only if given."""
+    def _lines(self, batches: Sequence[int], parts: Sequence[int] | None = None,
+               files: DataFrame | None = None) -> DataFrame:
+        """The copy that counts of each line in ``batches``, from some ``parts`` and source ``files`` only if given.
+
+        Few lines are ever replaced, and a batch repeats lines of few files. Such short
+        lists are broadcast, so that the many other lines are not shuffled.
+        """
         rows = self.spark.read.schema(LINES).parquet(f"{self.state}/lines").where(F.col("_batch").isin(list(batches)))
         if parts is not None:
             rows = rows.where(F.col("_part").isin(list(parts)))
+        if files is not None:
+            rows = rows.join(files, F.xxhash64("source_file") == F.col("_file"), "left_semi")
         replaced = rows.where("replaces IS NOT NULL").select(*rd.LINE_KEY, F.col("replaces").alias("received_at"))
-        return rows.drop("_batch", "_part", "replaces").join(replaced, [*rd.LINE_KEY, "received_at"], "left_anti").select(
+        return rows.drop("_batch", "_part", "replaces").join(
+            checked_broadcast(replaced, MAX_BROADCAST_ROWS), [*rd.LINE_KEY, "received_at"], "left_anti").select(
             *rd.RAW_COLUMNS, "mwh", "reason")
 
     def lines(self) -> DataFrame:
@@ -133,13 +147,15 @@ class IncrementalIngest:
             return False
         if done and batch_id < done[-1]:
             raise ValueError(f"batch {batch_id} arrives after committed batch {done[-1]}")
-        part = F.pmod(F.xxhash64("source_file"), F.lit(N_PARTS)).cast("int")
-        first = rd.classify(rd.first_arrivals(batch.select(*rd.RAW_COLUMNS))).withColumn("_part", part)
-        parts = [r[0] for r in batch.select(part).distinct().collect()]
-        seen = self._lines(done, parts).select(*rd.LINE_KEY, F.col("received_at").alias("replaces"))
+        file = F.xxhash64("source_file")
+        first = rd.classify(rd.first_arrivals(batch.select(*rd.RAW_COLUMNS))).withColumn("_part", _part(file))
+        files = batch.select(file.alias("_file")).distinct().persist()
+        parts = [r[0] for r in files.select(_part(F.col("_file"))).distinct().collect()]
+        seen = self._lines(done, parts, checked_broadcast(files, MAX_BROADCAST_ROWS)).select(*rd.LINE_KEY, F.col("received_at").alias("replaces"))
         path = f"{self.state}/lines/_batch={batch_id}"
         (first.join(seen, rd.LINE_KEY, "left").where("replaces IS NULL OR received_at < replaces")
          .repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(path))
+        files.unpersist()
         months = self._merge_hourly(self.spark.read.schema(LINES).parquet(path), batch_id, done, parts)
         if not stop_before_commit:
             self._commit(batch_id, upto, months)

@@ -51,3 +51,14 @@ def test_no_readings_give_empty_tables(spark, tables_dirs, tmp_path):
     readings.write.parquet(str(tmp_path / "landing"))
     streamed = streams.run_ingest_stream(spark, *(str(tmp_path / p) for p in ("landing", "stream", "checkpoint")))
     assert streams.deduplicated_lines(streamed).count() == streams.late_arrivals(streamed).count() == 0
+
+
+def test_known_lines_are_not_shuffled(spark, tables_dirs, tmp_path, capsys):
+    ingest = ingest_in_batches(spark, read_table(spark, tables_dirs["odd"], "meter_readings"), str(tmp_path / "state"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        ingest.lines().explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in capsys.readouterr().out
