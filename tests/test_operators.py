@@ -13,7 +13,7 @@ from gridcast.functions.calendar import easter_sunday, holiday_calendar
 from gridcast.functions.kwh import kwh_status, kwh_to_mwh
 from gridcast.operators import fill, grid, joins, lags, metrics, resample, splits
 from gridcast.operators.least_squares import LinearChain, fit_linear_chain
-from gridcast.operators.preprocess import Preprocessor, PreprocessorModel
+from gridcast.operators.preprocess import Preprocessor, PreprocessorModel, column_statistics
 from gridcast.plans import features as fe
 from gridcast.sources import readings
 from gridcast.sources.tables import SCHEMAS, read_meter_csv, read_series_csv
@@ -206,6 +206,16 @@ def test_preprocessing_scales_imputes_and_encodes(spark):
     assert (unseen["categorical__year_2019"], unseen["categorical__year_2020"]) == (0.0, 0.0)
 
 
+def test_column_statistics_have_a_row_for_each_column(spark):
+    rows = [(0.1, float(i) if i % 3 else None, i % 2) for i in range(7)]
+    df = spark.createDataFrame(rows, "a double, b double, c int").withColumn("d", F.lit(None).cast("double"))
+    found = {(r.column_name, r.value): r for r in column_statistics(df.repartition(3), ["a", "b", "d"], ["c"]).collect()}
+    assert set(found) == {("a", None), ("b", None), ("c", 0), ("c", 1)}
+    assert (found["a", None].mean, found["a", None].sd) == (0.1, 0.0)
+    assert found["b", None].n == 4 and found["b", None].mean == 3.0 and round(found["b", None].sd, 9) == 1.58113883
+    assert (found["c", 0].n, found["c", 1].n) == (4, 3)
+
+
 def test_preprocessor_round_trip(spark, tmp_path):
     train = spark.createDataFrame([(1.0, 2020), (4.0, 2019)], "a double, year int")
     model = Preprocessor(["a"], ["year"], []).fit(train)
