@@ -337,3 +337,15 @@ def test_curation_ignores_session_zone_and_partitioning(spark, tables_dirs):
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
     assert base == other
+
+
+def test_neighbouring_lines_of_a_file_are_deduplicated_in_one_task(spark):
+    rows = spark.range(0, 4000, 1, 5).selectExpr(
+        "1L AS meter_id", "1L AS site_id", "timestamp_ntz'2021-01-01' AS zeitstempel", "'1' AS kwh",
+        "string(id div 4000) AS source_file", "id % 2000 AS line_no", "timestamp_ntz'2021-01-02' AS received_at")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = readings.first_arrivals(rows).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r["count"] for r in tasks] == [2000]
