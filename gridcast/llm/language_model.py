@@ -514,11 +514,11 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id") -> Da
                     for i in range(a, b):
                         *asked, text = _unpacked(data[i].as_py(), (order if kind[a] == TEXTS else 1) + 1, n[i])
                         if kind[a] == TEXTS:
-                            # Single precision is enough for a part of a sum, and takes half the space.
+                            # Without its last 16 bits, a sum still has ten digits and takes less space.
                             starts = np.flatnonzero(np.diff(text, prepend=-1))
-                            value = np.add.reduceat(figures.values(asked), starts).astype(np.float32)
+                            value = np.add.reduceat(figures.values(asked), starts).view(np.int64) & -0x10000
                             text, nothing = text[starts], np.zeros(len(starts))
-                            values = [nothing, nothing, value.astype(np.float64)]
+                            values = [nothing, nothing, value.view(np.float64)]
                         else:
                             values = own_values(shared.value.word_counts(asked[0], rare))
                         answers.append((chunk[i], *sums(text, [np.zeros(len(text)), *values])))

@@ -161,6 +161,16 @@ def test_language_model_backs_off_step_by_step(spark, order, known):
         assert np.isclose(r.score, sum(conditional(tokens[:i], tokens[i]) for i in range(1, len(tokens))), rtol=1e-5)
 
 
+def test_language_model_keeps_ngrams_in_a_few_bytes(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(500)) for _ in range(100)]
+    model = language_model.fit_katz(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
+    n, size = model.grams.selectExpr("sum(n)", "sum(length(data))").first()
+    tokens = [[None, None, *t.split(), None] for t in texts]
+    assert n == len({g for t in tokens for g in zip(t, t[1:], t[2:])})
+    assert size < 12 * n
+
+
 def test_language_model_without_texts(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.fit_katz(none)
