@@ -136,7 +136,6 @@ class Vocabulary:
     def group_of_part(self, codes: np.ndarray, part: np.ndarray) -> np.ndarray:
         return (((_mixed(codes) >> np.uint64(1)) + part) % np.uint64(self.n_groups)).astype(np.int64)
 
-
     def word_counts(self, codes: np.ndarray, rare: np.ndarray) -> np.ndarray:
         """Counts in the training texts; ``rare`` has the hashes and counts of words not held here."""
         at, found = _find(rare[0], codes)
@@ -389,7 +388,8 @@ def fit_katz(texts: DataFrame, known_words: int = KNOWN_WORDS,
         "group", F.lit(PAIR).alias("kind"), "u", "v", "n")
     met = grams.select("group", F.explode("rare").alias("u")).unionByName(
         pairs.where(~F.col("v").between(0, len(words) - 1)).select("group", F.col("v").alias("u")))
-    rare = counted.where(F.col("n") < int(counts[-1]) if len(counts) else F.lit(True)).select(F.col("word").alias("u"), "n")
+    rare = counted.where(F.col("n") < int(counts[-1]) if len(counts) else F.lit(True)).select(
+        F.col("word").alias("u"), "n")
     extra = pairs.unionByName(
         met.join(rare, "u").unionByName(rare.withColumn("group", F.pmod("u", F.lit(vocabulary.n_groups))))
         .select("group", F.lit(WORD).alias("kind"), "u", F.lit(0).cast("long").alias("v"), "n"))
